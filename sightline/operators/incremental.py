@@ -124,13 +124,19 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(marker)
         return p.getFileSystem(conf).exists(p)
 
-    def current(self) -> DataFrame | None:
-        v = self.versions()
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The latest committed version, or the latest one below ``before``."""
+        v = [x for x in self.versions() if before is None or x < before]
         return self.spark.read.parquet(f"{self.root}/v{v[-1]}") if v else None
 
-    def write(self, df: DataFrame) -> DataFrame:
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 1
-        path = f"{self.root}/v{nxt}"
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v{version}")
+
+    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as a new version (or as the given version number)."""
+        if version is None:
+            v = self.versions()
+            version = (v[-1] + 1) if v else 1
+        path = f"{self.root}/v{version}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)

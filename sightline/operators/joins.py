@@ -1,8 +1,11 @@
 """Lookups and joins.
 
-Lookup tables are broadcast only after their size has been checked against a
-row bound; beyond it the join falls back to a shuffle join chosen by Catalyst
-(and re-planned by adaptive execution).
+Lookups carry no broadcast hint by default: Catalyst broadcasts a side whose
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and plans a
+shuffle join otherwise, and adaptive execution re-checks the real size at run
+time. ``sized_broadcast`` is for sides whose size Catalyst cannot estimate
+(exploded or aggregated rows): it counts at most ``max_rows + 1`` rows and
+hints a broadcast only within that bound.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 def lookup_normalized(df: DataFrame, dim: DataFrame, left: str | Column, right: str,
                       take: dict[str, str], how: str = "left",
-                      exact: bool = False, max_rows: int = BROADCAST_MAX_ROWS,
+                      exact: bool = False, max_rows: int | None = None,
                       also_on: list[str] | None = None) -> DataFrame:
     """Resolve text in ``df`` to columns of ``dim``.
 
@@ -44,17 +47,19 @@ def lookup_normalized(df: DataFrame, dim: DataFrame, left: str | Column, right:
     side = dim.select(dkey.alias(key), *extra, *[F.col(v).alias(k) for k, v in take.items()])
     side = side.where(F.col(key).isNotNull())
     lkey = (F.col(left) if isinstance(left, str) else left) if exact else norm(left)
-    out = df.withColumn(key, lkey).join(sized_broadcast(side, max_rows), [key] + extra, how)
+    side = sized_broadcast(side, max_rows) if max_rows else side
+    out = df.withColumn(key, lkey).join(side, [key] + extra, how)
     return out.drop(key)
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, left: str, right: str,
                take: dict[str, str], how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     """Plain equi-join lookup on an id column (``df.left == dim.right``)."""
     key = "__lk"
     side = dim.select(F.col(right).alias(key), *[F.col(v).alias(k) for k, v in take.items()])
-    out = df.withColumn(key, F.col(left)).join(sized_broadcast(side, max_rows), key, how)
+    side = sized_broadcast(side, max_rows) if max_rows else side
+    out = df.withColumn(key, F.col(left)).join(side, key, how)
     return out.drop(key)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.joins import sized_broadcast
+from sightline.operators.joins import BROADCAST_MAX_ROWS
 
 # Grid cell sizes in degrees, finest first.
 GRID_LEVELS = (0.1, 1.0, 10.0)
@@ -85,8 +85,15 @@ def bbox_pairs(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
     boxes = valid_boxes(boxes, bounds).withColumn("__lvl", _box_level(bounds, levels, max_cells))
     size_of = F.element_at(F.array(*[F.lit(s) for s in levels]), F.col("__lvl") + 1)
     cells = _explode_cells(boxes.where(F.col("__lvl") >= 0), bounds, size_of)
-    present = sorted(r[0] for r in boxes.select("__lvl").where(F.col("__lvl") >= 0)
-                     .distinct().collect())
+    # One small job over the boxes decides the plan: which grid levels occur,
+    # how many cell rows the grid side has, and how many boxes are oversized.
+    stats = boxes.agg(
+        F.array_sort(F.collect_set(F.when(F.col("__lvl") >= 0, F.col("__lvl")))).alias("levels"),
+        F.count_if(F.col("__lvl") < 0).alias("big"),
+        F.sum(F.when(F.col("__lvl") >= 0, _cell_count(bounds, size_of))).alias("cells")).collect()[0]
+    present = list(stats["levels"] or [])
+    n_big = stats["big"]
+    n_cells = stats["cells"] or 0
 
     plat, plon = F.col(lat), F.col(lon)
     pts = points.where(_finite(plat) & _finite(plon))
@@ -97,13 +104,14 @@ def bbox_pairs(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
                      _cell(plon, levels[i]).alias("x")) for i in present])))
         keyed = keyed.select(*point_cols, F.col("__pc.l").alias("__lvl"),
                              F.col("__pc.y").alias("__cy"), F.col("__pc.x").alias("__cx"))
-        cell_side = sized_broadcast(cells.select(*box_cols, "__lvl", "__cy", "__cx"))
+        cell_side = cells.select(*box_cols, "__lvl", "__cy", "__cx")
+        if n_cells <= BROADCAST_MAX_ROWS:
+            cell_side = F.broadcast(cell_side)
         joined = keyed.join(cell_side, ["__lvl", "__cy", "__cx"], "inner")
         parts.append(joined.where(_contains(plat, plon, bounds)).select(*point_cols, *box_cols))
 
-    oversized = boxes.where(F.col("__lvl") < 0).select(*box_cols)
-    n_big = oversized.limit(MAX_OVERSIZED_BOXES + 1).count()
     if n_big:
+        oversized = boxes.where(F.col("__lvl") < 0).select(*box_cols)
         big_side = F.broadcast(oversized) if n_big <= MAX_OVERSIZED_BOXES else oversized
         parts.append(pts.join(big_side, _contains(plat, plon, bounds), "inner")
                      .select(*point_cols, *box_cols))
@@ -115,6 +123,12 @@ def bbox_pairs(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
     return out
 
 
+def _cell_count(bounds, size: Column) -> Column:
+    la0, la1, lo0, lo1 = (F.col(b) for b in bounds)
+    return ((F.floor(la1 / size) - F.floor(la0 / size) + 1)
+            * (F.floor(lo1 / size) - F.floor(lo0 / size) + 1))
+
+
 def bbox_pairs_nested(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
                       bounds: tuple[str, str, str, str] = ("lat_min", "lat_max", "lon_min", "lon_max")
                       ) -> DataFrame:

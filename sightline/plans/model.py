@@ -178,7 +178,7 @@ SIGHTINGS_SCHEMA = T.StructType([
 ])
 
 
-def sightings(clean: DataFrame, species_df: DataFrame) -> DataFrame:
+def sightings(clean: DataFrame, species_df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Each cleaned sighting linked to its species and location.
 
     The location row of a sighting exists exactly when both coordinates
@@ -192,7 +192,8 @@ def sightings(clean: DataFrame, species_df: DataFrame) -> DataFrame:
     return df.select(
         "id_avistamiento", "fecha", "hora_utc", "id_especie",
         F.when(has_loc, md5_text("id_avistamiento")).alias("id_localizacion"),
-        "verificado", "precision_gps_m", F.col("id_especie").isNotNull().alias("es_catalogada"))
+        "verificado", "precision_gps_m", F.col("id_especie").isNotNull().alias("es_catalogada"),
+        *(extra or []))
 
 
 def population_census(census_clean: DataFrame, species_df: DataFrame, provinces_df: DataFrame,
