@@ -12,7 +12,7 @@ NO_REFERENCE, UP, DOWN, STABLE = "sin_referencia", "alza", "baja", "estable"
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
-                   out: str = "prev") -> DataFrame:
+                   out: str = "prev", tie: list[str] | None = None) -> DataFrame:
     """The previous row's ``value`` within each key group, under ``order``.
 
     ``order[0]`` is a coarse, low-cardinality period (a year). Rather than one
@@ -20,10 +20,11 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     whose keys failed to match, into a single task - the window runs per
     (group, period) block. The first row of a block takes the last value of
     the group's previous non-empty block, found from a small per-block
-    aggregate. The result equals ``lag`` over the full group order.
+    aggregate. The result equals ``lag`` over the full group order. Rows
+    equal on ``order`` are ordered by ``value`` and then ``tie`` (NULL first).
     """
     period, rest = order[0], order[1:]
-    sort_cols = rest + [value]
+    sort_cols = rest + [value] + list(tie or [])
     block = keys + [period]
     w = Window.partitionBy(*block).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
     inner = (df.withColumn("__pos", F.row_number().over(w))

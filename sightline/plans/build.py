@@ -166,6 +166,12 @@ class Build:
         return self._get("fact_diversity", lambda: marts.fact_diversity(
             self.presence_triples(), self.species(), self.conservation_statuses()))
 
+    def species_described(self):
+        """The current species table with lookup names, as the dimension shows them."""
+        return self._get("species_described", lambda: marts.dim_species(
+            self.species(), self.taxon_families(), self.taxon_classes(),
+            self.conservation_statuses(), self.migration_types(), self.cites_appendices()))
+
     def species_status(self):
         """Distinct (id_especie, current national status code)."""
         return self._get("species_status", lambda: marts.species_codes(

@@ -107,7 +107,7 @@ def duplicate_sighting_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def monitoring_summary(spark: SparkSession, root: str, **filters) -> DataFrame:
     b = _build(spark, root)
-    return reports.monitoring_summary(b.fact_sightings(), b.dim_species(), **filters)
+    return reports.monitoring_summary(b.fact_sightings(), b.species_described(), **filters)
 
 
 def latest_sightings(spark: SparkSession, root: str, k: int = LATEST_K) -> DataFrame:
@@ -154,7 +154,8 @@ def area_sighting_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def threatened_sightings_by_region(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return reports.threatened_sightings_by_region(b.fact_sightings(), b.dim_species(), b.provinces())
+    return reports.threatened_sightings_by_region(b.fact_sightings(), b.species_described(),
+                                                  b.provinces())
 
 
 def region_threat_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +219,7 @@ def sighting_grid_density(spark: SparkSession, root: str) -> DataFrame:
 
 def season_band_counts(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return reports.season_band_counts(b.fact_sightings(), b.dim_date(), b.dim_species())
+    return reports.season_band_counts(b.fact_sightings(), b.dim_date(), b.species_described())
 
 
 def monthly_species_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -134,7 +134,7 @@ def fact_annual_census(pop_census: DataFrame, provinces_df: DataFrame, regions_d
     df = lookup_key(pop_census, provinces_df, "id_provincia", "id_provincia", {"__rid": "id_ccaa"})
     df = lookup_key(df, regions_df, "__rid", "id_ccaa", {"ccaa": "nombre"})
     df = trends.previous_value(df, ["id_especie", "id_provincia"], ["anio", "id_censo"],
-                               "n_individuos_estimados", out="__prev")
+                               "n_individuos_estimados", out="__prev", tie=["n_parejas_reproductoras"])
     cur = "n_individuos_estimados"
     return df.select(
         "id_censo", "id_especie", "id_provincia", "ccaa", "anio", cur, "n_parejas_reproductoras",
