@@ -214,3 +214,74 @@ def box_overlap_pairs(boxes: DataFrame, id_col: str,
         loops.append(lj.select(lo.alias("id_a"), hi.alias("id_b"),
                                (o[1] - o[0]).alias("solape_lat"), (o[3] - o[2]).alias("solape_lon")))
     return grid.unionByName(loops[0]).unionByName(loops[1])
+
+
+def _rank(flag: Column) -> Column:
+    return F.when(flag, F.lit(0)).when(~flag, F.lit(1)).otherwise(F.lit(2))
+
+
+def best_box_per_row(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, box_id: str,
+                     flags: list[str], group: list[str], carry: list[str],
+                     bounds: tuple[str, str, str, str] = ("lat_min", "lat_max", "lon_min", "lon_max"),
+                     levels: tuple[float, ...] = GRID_LEVELS,
+                     max_cells: int = MAX_CELLS_PER_BOX) -> DataFrame:
+    """For each row, the best box containing its point, without a join back.
+
+    Rows are probed against the broadcast grid cells with a left join (and
+    against oversized boxes with a broadcast nested loop), then reduced with
+    one aggregate per ``group`` that picks the first candidate under: flags
+    true first in the given order (NULL after false), then the smallest box
+    id. When ``rows`` is already partitioned by a subset of ``group`` - as
+    after a deduplication keyed on the id - the aggregate needs no shuffle.
+
+    Output: ``group`` + ``carry`` (taken from the row, constant per group) +
+    ``box_id`` and ``flags`` of the chosen box (NULL without one).
+    """
+    box_cols = [box_id] + flags
+    vb = valid_boxes(boxes, bounds).select(*box_cols, *bounds)
+    vb = vb.withColumn("__lvl", _box_level(bounds, levels, max_cells))
+    size_of = F.element_at(F.array(*[F.lit(s) for s in levels]), F.col("__lvl") + 1)
+    stats = vb.agg(
+        F.array_sort(F.collect_set(F.when(F.col("__lvl") >= 0, F.col("__lvl")))).alias("levels"),
+        F.count_if(F.col("__lvl") < 0).alias("big"),
+        F.sum(F.when(F.col("__lvl") >= 0, _cell_count(bounds, size_of))).alias("cells")).collect()[0]
+    present = list(stats["levels"] or [])
+    plat, plon = F.col(lat), F.col(lon)
+    ok = _finite(plat) & _finite(plon)
+
+    def cand(prefix: str) -> Column:
+        c = {n: F.col(f"{prefix}{n}") for n in box_cols}
+        return F.when(c[box_id].isNotNull(), F.struct(
+            *[_rank(c[f]).alias(f"__r{i}") for i, f in enumerate(flags)],
+            c[box_id].alias(box_id), *[c[f].alias(f) for f in flags]))
+
+    df = rows
+    cands = []
+    if present:
+        cells = _explode_cells(vb.where(F.col("__lvl") >= 0), bounds, size_of).select(
+            *[F.col(c).alias(f"__g_{c}") for c in box_cols + list(bounds)],
+            F.col("__lvl").alias("__g_lvl"), F.col("__cy").alias("__g_cy"), F.col("__cx").alias("__g_cx"))
+        if (stats["cells"] or 0) <= BROADCAST_MAX_ROWS:
+            cells = F.broadcast(cells)
+        probe = F.when(ok, F.array(*[
+            F.struct(F.lit(i).alias("l"), _cell(plat, levels[i]).alias("y"), _cell(plon, levels[i]).alias("x"))
+            for i in present]))
+        df = df.withColumn("__pc", F.explode_outer(probe))
+        inside = plat.between(F.col(f"__g_{bounds[0]}"), F.col(f"__g_{bounds[1]}")) & \
+            plon.between(F.col(f"__g_{bounds[2]}"), F.col(f"__g_{bounds[3]}"))
+        df = df.join(cells, (F.col("__pc.l") == F.col("__g_lvl")) & (F.col("__pc.y") == F.col("__g_cy"))
+                     & (F.col("__pc.x") == F.col("__g_cx")) & inside, "left")
+        cands.append(cand("__g_"))
+    if stats["big"]:
+        big = vb.where(F.col("__lvl") < 0).select(*[F.col(c).alias(f"__o_{c}") for c in box_cols + list(bounds)])
+        big = F.broadcast(big) if stats["big"] <= MAX_OVERSIZED_BOXES else big
+        inside = plat.between(F.col(f"__o_{bounds[0]}"), F.col(f"__o_{bounds[1]}")) & \
+            plon.between(F.col(f"__o_{bounds[2]}"), F.col(f"__o_{bounds[3]}"))
+        df = df.join(big, ok & inside, "left")
+        cands.append(cand("__o_"))
+    best = (F.least(*cands) if len(cands) > 1 else cands[0]) if cands else \
+        F.lit(None).cast(f"struct<{box_id}:string>")
+    out = df.groupBy(*group).agg(*[F.first(c).alias(c) for c in carry], F.min(best).alias("__best"))
+    chosen = [F.col(f"__best.{c}").alias(c) for c in box_cols] if cands else \
+        [F.lit(None).cast("string").alias(box_id)] + [F.lit(None).cast("boolean").alias(f) for f in flags]
+    return out.select(*group, *carry, *chosen)

@@ -151,16 +151,20 @@ class Build:
             self.dim_species(), self.population_census()))
 
     def fact_sightings(self):
-        return self._get("fact_sightings", lambda: marts.fact_sightings(
-            self.sightings(), self.locations(), self.protected_areas()))
+        return self._get("fact_sightings", lambda: marts.fact_sightings_from_clean(
+            self.clean_sightings(), self.species(), self.provinces(), self.protected_areas()))
 
     def fact_annual_census(self):
         return self._get("fact_annual_census", lambda: marts.fact_annual_census(
             self.population_census(), self.provinces(), self.regions()))
 
+    def catalogued_sightings(self):
+        return self._get("catalogued_sightings", lambda: marts.catalogued_sightings(
+            self.clean_sightings(), self.species(), self.provinces()))
+
     def presence_triples(self):
-        return self._get("presence_triples", lambda: marts.presence_triples(
-            self.sightings(), self.locations(), self.population_census(), self.provinces()))
+        return self._get("presence_triples", lambda: marts.presence_triples_from_clean(
+            self.catalogued_sightings(), self.population_census(), self.provinces()))
 
     def fact_diversity(self):
         return self._get("fact_diversity", lambda: marts.fact_diversity(

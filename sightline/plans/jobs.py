@@ -144,8 +144,11 @@ def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abundance_diversity(spark: SparkSession, root: str) -> DataFrame:
+    from sightline.operators.diversity import abundance_diversity as weighted
+    from sightline.plans.marts import sighting_region_rows
     b = _build(spark, root)
-    return reports.abundance_diversity(b.sightings(), b.locations(), b.provinces())
+    rows = sighting_region_rows(b.catalogued_sightings(), b.provinces())
+    return weighted(rows, ["id_ccaa", "anio"], "id_especie")
 
 
 def area_sighting_summary(spark: SparkSession, root: str) -> DataFrame:

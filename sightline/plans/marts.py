@@ -9,7 +9,7 @@ from sightline.functions import dates
 from sightline.functions.keys import md5_text
 from sightline.operators import spatial, trends
 from sightline.operators.diversity import presence_indices
-from sightline.operators.joins import lookup_key, semi_join, sized_broadcast
+from sightline.operators.joins import BROADCAST_MAX_ROWS, lookup_key, semi_join, sized_broadcast
 from sightline.plans.model import NO_AREA_ID
 
 # National status codes counted as threatened.
@@ -105,13 +105,17 @@ FACT_SIGHTING_COLUMNS = ["id_avistamiento", "id_especie", "id_provincia", "id_ar
 def fact_sightings(sightings_df: DataFrame, locations_df: DataFrame, areas: DataFrame) -> DataFrame:
     """Catalogued sightings with their chosen protected area and local time band."""
     cat = sightings_df.where(F.col("es_catalogada"))
-    loc = locations_df.select(F.col("id_localizacion").alias("__loc"), "latitud", "longitud",
+    # A location row belongs to exactly one sighting (its key is derived from
+    # the sighting id), so both joins are on the sighting id: the three inputs
+    # share the id partitioning of the sighting deduplication and the joins
+    # need no further shuffle.
+    loc = locations_df.select(F.col("id_avistamiento").alias("__lid"), "latitud", "longitud",
                               "id_provincia", F.lit(True).alias("__has_loc"))
     best = chosen_area(locations_df, areas).select(
         F.col("id_avistamiento").alias("__bid"), F.col("id_area_protegida").alias("__area"),
         F.col("es_lic").alias("__lic"), F.col("es_zepa").alias("__zepa"),
         F.col("es_parque_nacional").alias("__park"))
-    df = cat.join(loc, cat["id_localizacion"] == loc["__loc"], "left")
+    df = cat.join(loc, (cat["id_avistamiento"] == loc["__lid"]) & cat["id_localizacion"].isNotNull(), "left")
     df = df.join(best, df["id_avistamiento"] == best["__bid"], "left")
     hour = dates.local_hour("fecha", "hora_utc")
 
@@ -129,6 +133,61 @@ def fact_sightings(sightings_df: DataFrame, locations_df: DataFrame, areas: Data
         F.col("__area").isNotNull().alias("dentro_area_protegida"))
 
 
+def catalogued_sightings(clean: DataFrame, species_df: DataFrame, provinces_df: DataFrame) -> DataFrame:
+    """Cleaned sightings of catalogued species with the province of located rows.
+
+    ``__v`` numbers repeated species rows of one name, so a name matching two
+    species rows still yields two rows per sighting after later grouping.
+    """
+    from pyspark.sql import Window
+    from sightline.functions.text import norm
+    from sightline.operators.joins import lookup_normalized
+    sp = species_df.select("id_especie", "nombre_cientifico")
+    sp = sp.withColumn("__v", F.row_number().over(
+        Window.partitionBy(norm("nombre_cientifico")).orderBy("id_especie", "nombre_cientifico")))
+    df = lookup_normalized(clean, sp, "nombre_cientifico", "nombre_cientifico",
+                           {"id_especie": "id_especie", "__v": "__v"}, how="inner",
+                           max_rows=BROADCAST_MAX_ROWS)
+    has_loc = F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
+    df = df.withColumn("__has_loc", has_loc).withColumn(
+        "__prov_key", F.when(has_loc, F.col("provincia_raw")))
+    return lookup_normalized(df, provinces_df, "__prov_key", "nombre", {"id_provincia": "id_provincia"})
+
+
+def fact_sightings_from_clean(clean: DataFrame, species_df: DataFrame, provinces_df: DataFrame,
+                              areas: DataFrame) -> DataFrame:
+    """The sightings fact in one pass over the deduplicated sightings.
+
+    Same rows as ``fact_sightings``, but the species, province and area
+    matches are all applied to the deduplicated rows themselves: lookups and
+    the grid are broadcast, and the area choice is an aggregate on the
+    sighting id, which the deduplication already partitioned by. The only
+    shuffle of sighting rows is the deduplication itself.
+    """
+    cat = catalogued_sightings(clean, species_df, provinces_df)
+    boxes = areas.where(F.col("id_area_protegida") != NO_AREA_ID)
+    carry = ["id_especie", "id_provincia", "fecha", "hora_utc", "latitud", "longitud", "verificado",
+             "precision_gps_m", "__has_loc"]
+    best = spatial.best_box_per_row(cat, boxes, "latitud", "longitud", "id_area_protegida",
+                                    AREA_FLAGS, ["id_avistamiento", "__v"], carry)
+    hour = dates.local_hour("fecha", "hora_utc")
+
+    def flag(c):
+        return F.when(~F.col("__has_loc"), F.lit(None).cast("boolean")).otherwise(
+            F.coalesce(F.col(c), F.lit(False)))
+
+    return best.select(
+        "id_avistamiento", "id_especie", F.when(F.col("__has_loc"), F.col("id_provincia")).alias("id_provincia"),
+        F.coalesce(F.col("id_area_protegida"), F.lit(NO_AREA_ID)).alias("id_area_protegida"),
+        "fecha", "hora_utc", hour.alias("hora_local"), dates.time_band(hour).alias("franja_horaria"),
+        F.when(F.col("__has_loc"), F.col("latitud")).alias("latitud"),
+        F.when(F.col("__has_loc"), F.col("longitud")).alias("longitud"),
+        "verificado", "precision_gps_m",
+        flag("es_lic").alias("es_lic"), flag("es_zepa").alias("es_zepa"),
+        flag("es_parque_nacional").alias("es_parque_nacional"),
+        F.col("id_area_protegida").isNotNull().alias("dentro_area_protegida"))
+
+
 def fact_annual_census(pop_census: DataFrame, provinces_df: DataFrame, regions_df: DataFrame) -> DataFrame:
     """Census rows with the change against the previous census of the species and province."""
     df = lookup_key(pop_census, provinces_df, "id_provincia", "id_provincia", {"__rid": "id_ccaa"})
@@ -151,10 +210,10 @@ def presence_triples(sightings_df: DataFrame, locations_df: DataFrame, pop_censu
     and a known province. ``__s`` is 1 for a sighting row and 0 for a census.
     """
     prov = provinces_df.select("id_provincia", "id_ccaa").where(F.col("id_ccaa").isNotNull())
-    loc = locations_df.select("id_localizacion", "id_provincia").where(F.col("id_provincia").isNotNull())
+    loc = locations_df.select("id_avistamiento", "id_provincia").where(F.col("id_provincia").isNotNull())
     s = (sightings_df.where(F.col("es_catalogada") & F.col("id_localizacion").isNotNull())
-         .select("id_localizacion", F.year("fecha").alias("anio"), "id_especie"))
-    s = s.join(loc, "id_localizacion", "inner")
+         .select("id_avistamiento", F.year("fecha").alias("anio"), "id_especie"))
+    s = s.join(loc, "id_avistamiento", "inner")
     s = lookup_key(s, prov, "id_provincia", "id_provincia", {"id_ccaa": "id_ccaa"}, how="inner")
     s = s.select("id_ccaa", "anio", "id_especie", F.lit(1).alias("__s"))
     c = pop_census.where(F.col("id_especie").isNotNull() & F.col("id_provincia").isNotNull())
@@ -163,6 +222,24 @@ def presence_triples(sightings_df: DataFrame, locations_df: DataFrame, pop_censu
     return s.unionByName(c)
 
 
+def sighting_region_rows(catalogued: DataFrame, provinces_df: DataFrame) -> DataFrame:
+    """(id_ccaa, anio, id_especie) of catalogued, located sightings with a known province."""
+    prov = provinces_df.select("id_provincia", "id_ccaa").where(F.col("id_ccaa").isNotNull())
+    s = catalogued.where(F.col("__has_loc") & F.col("id_provincia").isNotNull())
+    s = lookup_key(s, prov, "id_provincia", "id_provincia", {"id_ccaa": "id_ccaa"}, how="inner")
+    return s.select("id_ccaa", F.year("fecha").alias("anio"), "id_especie")
+
+
+def presence_triples_from_clean(catalogued: DataFrame, pop_census: DataFrame,
+                                provinces_df: DataFrame) -> DataFrame:
+    """As ``presence_triples``, reading sightings straight from the deduplicated rows."""
+    s = sighting_region_rows(catalogued, provinces_df).withColumn("__s", F.lit(1))
+    prov = provinces_df.select("id_provincia", "id_ccaa").where(F.col("id_ccaa").isNotNull())
+    c = pop_census.where(F.col("id_especie").isNotNull() & F.col("id_provincia").isNotNull())
+    c = lookup_key(c, prov, "id_provincia", "id_provincia", {"id_ccaa": "id_ccaa"}, how="inner")
+    return s.unionByName(c.select("id_ccaa", "anio", "id_especie", F.lit(0).alias("__s")))
+
+
 def fact_diversity(triples: DataFrame, species_df: DataFrame, statuses: DataFrame) -> DataFrame:
     """Richness, presence diversity and threatened-species counts per region and year.
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from sightline.functions.keys import md5_text, surrogate_key
 from sightline.functions.text import EN_DASH, clean_text
-from sightline.operators.joins import lookup_normalized, sized_broadcast
+from sightline.operators.joins import BROADCAST_MAX_ROWS, lookup_normalized, sized_broadcast
 
 # The unknown-area member added to the protected-area table.
 NO_AREA_ID = "NO_AREA"
@@ -187,7 +187,7 @@ def sightings(clean: DataFrame, species_df: DataFrame, extra: list[str] | None =
     """
     names = species_df.select("id_especie", "nombre_cientifico")
     df = lookup_normalized(clean, names, "nombre_cientifico", "nombre_cientifico",
-                           {"id_especie": "id_especie"})
+                           {"id_especie": "id_especie"}, max_rows=BROADCAST_MAX_ROWS)
     has_loc = F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
     return df.select(
         "id_avistamiento", "fecha", "hora_utc", "id_especie",
@@ -202,7 +202,8 @@ def population_census(census_clean: DataFrame, species_df: DataFrame, provinces_
     df = census_clean.withColumn("id_censo", surrogate_key(
         "nombre_cientifico", "anio", "provincia", "entidad_responsable"))
     df = lookup_normalized(df, species_df.select("id_especie", "nombre_cientifico"),
-                           "nombre_cientifico", "nombre_cientifico", {"id_especie": "id_especie"})
+                           "nombre_cientifico", "nombre_cientifico", {"id_especie": "id_especie"},
+                           max_rows=BROADCAST_MAX_ROWS)
     df = lookup_normalized(df, provinces_df, "provincia", "nombre", {"id_provincia": "id_provincia"})
     df = lookup_normalized(df, orgs, "entidad_responsable", "nombre", {"id_entidad": "id_entidad"})
     return df.select("id_censo", "id_especie", "id_provincia", "id_entidad", "anio",

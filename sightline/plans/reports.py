@@ -81,9 +81,10 @@ def sighting_status_as_of(fact: DataFrame, history: DataFrame, statuses: DataFra
 
 def sighting_regions(sightings: DataFrame, locations: DataFrame, provinces: DataFrame) -> DataFrame:
     """Catalogued sightings with a located known province: (id_ccaa, anio, id_especie)."""
-    loc = locations.select("id_localizacion", "id_provincia").where(F.col("id_provincia").isNotNull())
-    s = sightings.where(F.col("es_catalogada")).select("id_localizacion", "fecha", "id_especie")
-    s = s.join(loc, "id_localizacion", "inner")
+    loc = locations.select("id_avistamiento", "id_provincia").where(F.col("id_provincia").isNotNull())
+    s = (sightings.where(F.col("es_catalogada") & F.col("id_localizacion").isNotNull())
+         .select("id_avistamiento", "fecha", "id_especie"))
+    s = s.join(loc, "id_avistamiento", "inner")
     prov = provinces.select("id_provincia", "id_ccaa").where(F.col("id_ccaa").isNotNull())
     s = lookup_key(s, prov, "id_provincia", "id_provincia", {"id_ccaa": "id_ccaa"}, how="inner")
     return s.select("id_ccaa", F.year("fecha").alias("anio"), "id_especie")
