@@ -363,3 +363,9 @@ def stream_daily_counts_watermark(spark: SparkSession, root: str, landing: str |
     work = new_work_dir(spark, "stream_daily")
     return st.stream_daily_counts(spark, landing or _landing(root), f"{work}/state",
                                   f"{work}/checkpoint", max_files_per_trigger=max_files_per_trigger)
+
+
+def area_sighting_density(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings and species per protected area and year, per 1,000 ha of surface."""
+    b = _build(spark, root)
+    return reports.area_sighting_density(b.fact_sightings(), b.protected_areas())

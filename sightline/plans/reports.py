@@ -341,3 +341,20 @@ def species_trend_summary(census_fact: DataFrame) -> DataFrame:
         F.count_if(t == UP).alias("n_alza"), F.count_if(t == DOWN).alias("n_baja"),
         F.count_if(t == STABLE).alias("n_estable"), F.count_if(t == NO_REFERENCE).alias("n_sin_referencia"),
         F.count(F.lit(1)).alias("n_filas"))
+
+
+def area_sighting_density(fact: DataFrame, areas: DataFrame) -> DataFrame:
+    """Sightings per protected area and year relative to the area's surface.
+
+    The surface of an area delivered more than once is its largest positive
+    value; the rate is NULL when no positive surface is known.
+    """
+    per = fact.where(F.col("id_area_protegida") != NO_AREA_ID).groupBy(
+        "id_area_protegida", F.year("fecha").alias("anio")).agg(
+        F.count(F.lit(1)).alias("n_avistamientos"), F.count_distinct("id_especie").alias("n_especies"))
+    size = (areas.where(F.col("id_area_protegida") != NO_AREA_ID).groupBy("id_area_protegida")
+            .agg(F.max(F.when(F.col("superficie_ha") > 0, F.col("superficie_ha"))).alias("superficie_ha")))
+    out = per.join(size, "id_area_protegida", "left")
+    rate = F.col("n_avistamientos").cast("double") * 1000.0 / F.col("superficie_ha").cast("double")
+    return out.select("id_area_protegida", "anio", "n_avistamientos", "n_especies", "superficie_ha",
+                      rate.alias("avistamientos_por_1000_ha"))

@@ -507,6 +507,13 @@ FINAL: dict[str, str] = {
              WHEN (epoch_us(TIMESTAMPTZ '2027-01-08 00:00:00+00') - epoch_us(max(ingested_at))) / 3600000000.0 <= 50000 THEN 'warn'
              ELSE 'error' END AS estado
         FROM observaciones""",
+    "area_sighting_density": """SELECT f.id_area_protegida, year(f.fecha) AS anio, count(*) AS n_avistamientos,
+        count(DISTINCT f.id_especie) AS n_especies, max(a.superficie_ha) AS superficie_ha,
+        count(*) * 1000.0 / max(a.superficie_ha) AS avistamientos_por_1000_ha
+        FROM fact_sightings f LEFT JOIN (SELECT id_area_protegida,
+            max(CASE WHEN superficie_ha > 0 THEN superficie_ha END) AS superficie_ha
+            FROM protected_areas GROUP BY 1) a ON f.id_area_protegida = a.id_area_protegida
+        WHERE f.id_area_protegida <> 'NO_AREA' GROUP BY 1, 2""",
     "sightings_as_of_landing": None,
     "sightings_incremental_load": None,
 }
