@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import dates, numbers, text
+from sightline.operators.basic import filter_year_range
 from sightline.operators.dedup import keep_first, rank_within
 
 # Classes kept from the sightings feed, compared upper-trimmed.
@@ -163,8 +164,7 @@ def clean_census(raw: DataFrame, as_of: str = "2026-12-31",
     A non-numeric year fails the job; populations of 0 or below become NULL.
     """
     anio = numbers.parse_rounded_int("anio_censo", strict=True)
-    last_year = F.year(F.lit(as_of).cast("date"))
-    return (raw.select(
+    typed = raw.select(
         text.clean_text("especie_nombre_cientifico").alias("nombre_cientifico"),
         text.clean_text("provincia").alias("provincia"),
         text.replace_many("ccaa", REGION_REPAIRS).alias("ccaa"),
@@ -172,4 +172,4 @@ def clean_census(raw: DataFrame, as_of: str = "2026-12-31",
         anio.alias("anio"),
         numbers.null_non_positive("n_individuos_estimados").alias("n_individuos_estimados"),
         F.col("n_parejas_reproductoras"))
-        .where(F.col("anio").between(F.lit(min_year), last_year)))
+    return filter_year_range(typed, "anio", min_year, as_of)

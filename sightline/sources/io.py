@@ -156,6 +156,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def table_path(root: str, env: str, layer: str, schema: str, name: str) -> str:
+    """Location of a published table: one folder per environment, layer and schema."""
+    return f"{root.rstrip('/')}/{env}/{layer}/{schema}/{name}"
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> DataFrame:
     """Fully replace the table at ``path`` and return a reader over it.

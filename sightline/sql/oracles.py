@@ -579,3 +579,65 @@ ORACLES["stream_monitoring_counts"] = ORACLES["monitoring_summary"]
 ORACLES["sightings_as_of_landing"] = assemble("SELECT * FROM clean_sightings",
                                               _landing_as_of("2024-06-30 00:00:00"))
 ORACLES["sightings_incremental_load"] = _incremental_sql("2025-01-01 00:00:00")
+
+
+REJECTED_SIGHTINGS_SQL = r"""
+SELECT id, ingested_at, motivo FROM (
+  SELECT id, ingested_at,
+    CASE WHEN upper(trim(iconic_taxon_name)) IS NULL
+              OR upper(trim(iconic_taxon_name)) NOT IN ('MAMMALIA', 'AVES') THEN 'clase'
+         WHEN latitude IS NULL OR longitude IS NULL THEN 'coordenadas'
+         WHEN upper(trim(place_country_name)) IS NULL
+              OR upper(trim(place_country_name)) NOT IN ('SPAIN', 'ESPAÑA', 'GIBRALTAR') THEN 'pais'
+         WHEN rn > 1 THEN 'duplicado' END AS motivo
+  FROM (
+    SELECT o.*, row_number() OVER (PARTITION BY id, ok ORDER BY
+        time_observed_at DESC NULLS LAST, ingested_at DESC NULLS LAST,
+        observed_on ASC NULLS LAST, scientific_name ASC NULLS LAST, taxon_family_name ASC NULLS LAST,
+        iconic_taxon_name ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST,
+        place_county_name ASC NULLS LAST, place_country_name ASC NULLS LAST,
+        verificado ASC NULLS LAST, positional_accuracy ASC NULLS LAST) AS rn
+    FROM (SELECT *, coalesce(upper(trim(iconic_taxon_name)) IN ('MAMMALIA', 'AVES')
+                             AND latitude IS NOT NULL AND longitude IS NOT NULL
+                             AND upper(trim(place_country_name)) IN ('SPAIN', 'ESPAÑA', 'GIBRALTAR'),
+                             false) AS ok
+          FROM observaciones) o))
+WHERE motivo IS NOT NULL
+"""
+
+
+def _check_sql(table: str, test: str, column: str, severity: str, values: tuple = ()) -> str:
+    """One declared source check as a one-row SELECT (failure count and status)."""
+    if test == "not_null":
+        fails = f"(SELECT count(*) FROM {table} WHERE {column} IS NULL)"
+    elif test == "unique":
+        fails = (f"(SELECT count(*) FROM (SELECT {column} FROM {table} WHERE {column} IS NOT NULL "
+                 f"GROUP BY {column} HAVING count(*) > 1))")
+    else:
+        allowed = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+        fails = (f"(SELECT count(DISTINCT {column}) FROM {table} WHERE {column} IS NOT NULL "
+                 f"AND {column} NOT IN ({allowed}))")
+    return (f"SELECT '{table}' AS tabla, '{test}' AS prueba, '{column}' AS columna, "
+            f"'{severity}' AS severidad, {fails} AS fallos, "
+            f"CASE WHEN {fails} = 0 THEN 'pass' ELSE '{severity}' END AS estado")
+
+
+# The declared checks on the four raw sources: (table, test, column, severity, accepted values).
+SOURCE_CHECK_LIST = (
+    [("areas", "unique", "id_area", "error", ())]
+    + [("areas", "not_null", c, "error", ()) for c in
+       ("id_area", "nombre", "es_lic", "es_zepa", "es_parque_nacional")]
+    + [("observaciones", "unique", "id", "warn", ())]
+    + [("observaciones", "not_null", c, "error", ()) for c in ("id", "observed_on")]
+    + [("catalogo", "unique", "nombre_cientifico", "error", ())]
+    + [("catalogo", "not_null", c, "error", ()) for c in
+       ("nombre_cientifico", "nombre_comun_es", "clase", "familia", "estado_iucn", "endemismo")]
+    + [("catalogo", "accepted_values", "clase", "error", ("Mammalia", "Aves"))]
+    + [("censos", "not_null", c, "error", ()) for c in
+       ("especie_nombre_cientifico", "anio_censo", "provincia", "ccaa", "entidad_responsable")]
+)
+
+SOURCE_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_check_sql(*c) for c in SOURCE_CHECK_LIST)
+
+ORACLES["rejected_sightings"] = REJECTED_SIGHTINGS_SQL
+ORACLES["source_quality_report"] = SOURCE_QUALITY_REPORT_SQL
