@@ -115,8 +115,9 @@ def latest_sightings(spark: SparkSession, root: str, k: int = LATEST_K) -> DataF
 
 
 def _replayed_history(spark: SparkSession, b: Build) -> DataFrame:
-    return sh.snapshot_replay(b.src["catalogo_revisiones"], b.src["catalogo"],
-                              b.src["estado_conservacion"], DEFAULT_RUN_TS)
+    from sightline.session import materialize
+    return materialize(sh.snapshot_replay(b.src["catalogo_revisiones"], b.src["catalogo"],
+                                          b.src["estado_conservacion"], DEFAULT_RUN_TS))
 
 
 def species_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -641,3 +641,107 @@ SOURCE_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_check_sql(*c) for c in SOURCE_
 
 ORACLES["rejected_sightings"] = REJECTED_SIGHTINGS_SQL
 ORACLES["source_quality_report"] = SOURCE_QUALITY_REPORT_SQL
+
+
+# The species history replayed over the catalogue deliveries, then the current
+# catalogue: per-delivery cleaning and lookups, one version per change of the
+# tracked columns.
+REPLAY_CTES: dict[str, str] = {
+    "deliveries": r"""
+SELECT revisado_en AS run, nombre_cientifico, nombre_comun_es, nombre_comun_en, clase, familia, estado_iucn,
+  estado_espana, endemismo, cites_apendice, tipo_migracion, amenaza FROM catalogo_revisiones
+UNION ALL
+SELECT TIMESTAMPTZ '2027-01-01 00:00:00+00', nombre_cientifico, nombre_comun_es, nombre_comun_en, clase, familia,
+  estado_iucn, estado_espana, endemismo, cites_apendice, tipo_migracion, amenaza FROM catalogo
+""",
+    "run_catalog": r"""
+SELECT run, trim(nombre_cientifico) AS nombre_cientifico,
+  CASE WHEN nombre_comun_es IS NULL THEN NULL ELSE
+    array_to_string(list_transform(range(1, length(lower(trim(nombre_comun_es))) + 1),
+      lambda i: CASE WHEN i = 1 OR substr(lower(trim(nombre_comun_es)), i - 1, 1) IN (' ', '(', '-')
+                THEN upper(substr(lower(trim(nombre_comun_es)), i, 1))
+                ELSE substr(lower(trim(nombre_comun_es)), i, 1) END), '') END AS nombre_comun_es,
+  trim(nombre_comun_en) AS nombre_comun_en, trim(clase) AS nombre_clase, trim(familia) AS nombre_familia,
+  upper(replace(replace(estado_iucn, '.', ''), ' ', '')) AS estado_iucn,
+  upper(CASE WHEN estado_espana IS NULL OR trim(estado_espana) = '' THEN 'NE' ELSE trim(estado_espana) END)
+    AS estado_espana,
+  coalesce(CASE WHEN lower(trim(endemismo)) IN ('true', 't', 'yes', 'on', '1') THEN true
+                WHEN lower(trim(endemismo)) IN ('false', 'f', 'no', 'off', '0') THEN false END,
+           false) AS endemismo,
+  nullif(trim(tipo_migracion), '') AS tipo_migracion,
+  CASE WHEN cites_apendice IS NULL OR trim(cites_apendice) IN ('', '-', '–')
+            OR upper(trim(cites_apendice)) = 'N/A' THEN '–' ELSE trim(cites_apendice) END AS cites_apendice
+FROM (
+  SELECT d.*, row_number() OVER (PARTITION BY run, lower(trim(nombre_cientifico)) ORDER BY
+    nombre_cientifico ASC NULLS LAST, nombre_comun_es ASC NULLS LAST, nombre_comun_en ASC NULLS LAST,
+    clase ASC NULLS LAST, familia ASC NULLS LAST, estado_iucn ASC NULLS LAST, estado_espana ASC NULLS LAST,
+    endemismo ASC NULLS LAST, cites_apendice ASC NULLS LAST, tipo_migracion ASC NULLS LAST,
+    amenaza ASC NULLS LAST) AS rn
+  FROM deliveries d) WHERE rn = 1
+""",
+    "run_classes": r"""
+SELECT DISTINCT run, md5(nombre_clase) AS id_clase, nombre_clase FROM run_catalog WHERE nombre_clase IS NOT NULL
+""",
+    "run_families": r"""
+SELECT f.run, md5(coalesce(f.nombre_familia, '_dbt_utils_surrogate_key_null_') || '-'
+           || coalesce(f.nombre_clase, '_dbt_utils_surrogate_key_null_')) AS id_familia, f.nombre_familia
+FROM (SELECT DISTINCT run, nombre_familia, nombre_clase FROM run_catalog WHERE nombre_familia IS NOT NULL) f
+LEFT JOIN run_classes c ON f.run = c.run AND lower(trim(f.nombre_clase)) = lower(trim(c.nombre_clase))
+""",
+    "run_migration": r"""
+SELECT DISTINCT run, md5(tipo_migracion) AS id_tipo_migracion, tipo_migracion AS nombre
+FROM run_catalog WHERE tipo_migracion IS NOT NULL
+""",
+    "run_species": r"""
+SELECT c.run, md5(c.nombre_cientifico) AS id_especie, c.nombre_cientifico, c.nombre_comun_es, c.nombre_comun_en,
+  f.id_familia, si.id_estado AS id_estado_iucn, se.id_estado AS id_estado_espana, c.endemismo,
+  m.id_tipo_migracion,
+  CASE c.cites_apendice WHEN 'I' THEN 1 WHEN 'II' THEN 2 WHEN 'III' THEN 3 WHEN '–' THEN 4 END AS id_cites
+FROM run_catalog c
+LEFT JOIN run_families f ON c.run = f.run AND lower(trim(c.nombre_familia)) = lower(trim(f.nombre_familia))
+LEFT JOIN estado_conservacion si ON c.estado_iucn = si.codigo
+LEFT JOIN estado_conservacion se ON c.estado_espana = se.codigo
+LEFT JOIN run_migration m ON c.run = m.run AND lower(trim(c.tipo_migracion)) = lower(trim(m.nombre))
+""",
+    "run_flags": r"""
+SELECT s.*, row_number() OVER w = 1
+    OR (lag(id_estado_iucn) OVER w IS DISTINCT FROM id_estado_iucn)
+    OR (lag(id_estado_espana) OVER w IS DISTINCT FROM id_estado_espana)
+    OR (lag(endemismo) OVER w IS DISTINCT FROM endemismo)
+    OR (lag(id_cites) OVER w IS DISTINCT FROM id_cites)
+    OR (lag(id_tipo_migracion) OVER w IS DISTINCT FROM id_tipo_migracion) AS opens
+FROM run_species s WINDOW w AS (PARTITION BY nombre_cientifico ORDER BY run)
+""",
+    "replayed_history": r"""
+SELECT id_especie, nombre_cientifico, nombre_comun_es, nombre_comun_en, id_familia, id_estado_iucn,
+  id_estado_espana, endemismo, id_tipo_migracion, id_cites, run AS valid_from,
+  lead(run) OVER (PARTITION BY nombre_cientifico ORDER BY run) AS valid_to, run AS updated_at
+FROM run_flags WHERE opens
+""",
+}
+
+ALL_CTES = dict(CTES, **REPLAY_CTES)
+
+ORACLES["sighting_status_as_of"] = assemble("""
+SELECT f.id_avistamiento, f.fecha, f.id_especie, si.codigo AS estado_iucn, se.codigo AS estado_espana,
+  h.endemismo
+FROM fact_sightings f
+LEFT JOIN replayed_history h ON f.id_especie = h.id_especie
+  AND h.valid_from <= CAST(f.fecha AS TIMESTAMP) AT TIME ZONE 'UTC'
+  AND (h.valid_to IS NULL OR CAST(f.fecha AS TIMESTAMP) AT TIME ZONE 'UTC' < h.valid_to)
+LEFT JOIN conservation_statuses si ON h.id_estado_iucn = si.id_estado
+LEFT JOIN conservation_statuses se ON h.id_estado_espana = se.id_estado
+""", ALL_CTES)
+
+ORACLES["species_dimension_as_of"] = assemble("""
+SELECT h.id_especie, h.nombre_cientifico, h.nombre_comun_es, fa.nombre_familia, si.codigo AS estado_iucn,
+  se.codigo AS estado_espana, h.endemismo, m.nombre IS NOT NULL AS es_migratoria, ct.apendice AS cites_apendice
+FROM replayed_history h
+LEFT JOIN taxon_families fa ON h.id_familia = fa.id_familia
+LEFT JOIN conservation_statuses si ON h.id_estado_iucn = si.id_estado
+LEFT JOIN conservation_statuses se ON h.id_estado_espana = se.id_estado
+LEFT JOIN migration_types m ON h.id_tipo_migracion = m.id_tipo_migracion
+LEFT JOIN cites_appendices ct ON h.id_cites = ct.id_cites
+WHERE h.valid_from <= TIMESTAMPTZ '2023-06-30 00:00:00+00'
+  AND (h.valid_to IS NULL OR TIMESTAMPTZ '2023-06-30 00:00:00+00' < h.valid_to)
+""", ALL_CTES)
