@@ -745,3 +745,18 @@ LEFT JOIN cites_appendices ct ON h.id_cites = ct.id_cites
 WHERE h.valid_from <= TIMESTAMPTZ '2023-06-30 00:00:00+00'
   AND (h.valid_to IS NULL OR TIMESTAMPTZ '2023-06-30 00:00:00+00' < h.valid_to)
 """, ALL_CTES)
+
+ORACLES["history_integrity_check"] = assemble("""
+SELECT nombre_cientifico, 'abiertas' AS problema, count(*) AS n FROM replayed_history
+WHERE valid_to IS NULL GROUP BY 1 HAVING count(*) > 1
+UNION ALL
+SELECT a.nombre_cientifico, 'solape', count(DISTINCT a.valid_from) FROM replayed_history a
+JOIN replayed_history b ON a.nombre_cientifico = b.nombre_cientifico AND a.valid_from <> b.valid_from
+  AND a.valid_from < coalesce(b.valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+  AND b.valid_from < coalesce(a.valid_to, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+  AND (a.valid_to IS NULL OR a.valid_to > a.valid_from) AND (b.valid_to IS NULL OR b.valid_to > b.valid_from)
+GROUP BY 1
+UNION ALL
+SELECT nombre_cientifico, 'invertida', count(*) FROM replayed_history
+WHERE valid_to IS NOT NULL AND valid_to <= valid_from GROUP BY 1
+""", ALL_CTES)
