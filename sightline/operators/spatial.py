@@ -132,7 +132,7 @@ def _cell_count(bounds, size: Column) -> Column:
 def bbox_pairs_nested(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
                       bounds: tuple[str, str, str, str] = ("lat_min", "lat_max", "lon_min", "lon_max")
                       ) -> DataFrame:
-    """The same pairs by a plain range join; the reference for the grid form."""
+    """The same pairs by a plain range join: the baseline the grid form is checked against."""
     boxes = valid_boxes(boxes, bounds)
     return points.join(boxes, _contains(F.col(lat), F.col(lon), bounds), "inner")
 

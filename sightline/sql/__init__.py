@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Result SQL (DuckDB dialect) stating what several queries return.
 
 Tests compare the Spark jobs with these statements over the same tables.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Result SQL (DuckDB dialect) for the queries whose output SQL can state.
 
 The source tables are expected as views under their own names. Each model
 table is a named CTE below; ``ORACLES`` assembles, per query, the CTEs it

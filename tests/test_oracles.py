@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals it, on the small scale and on odd rows."""
+"""Every query with result SQL equals it, on the small scale and on odd rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from sightline.sql.oracles import ORACLES
 from tests.compare import diff, duck
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_result_sql(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.001")
     d = diff(getattr(jobs, name)(spark, folder), duck(folder), ORACLES[name])
     assert d is None, d
@@ -23,7 +23,7 @@ ODD = ["clean_sightings", "clean_catalog", "clean_census", "protected_areas", "f
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_result_sql_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows folder")
