@@ -29,6 +29,19 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def cached_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``sized_broadcast`` for a side that is expensive to derive: the side is
+    cached while its size is checked, so the broadcast reads the cached rows
+    instead of deriving them again. Beyond the bound the cache is dropped."""
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
+
+
 def lookup_normalized(df: DataFrame, dim: DataFrame, left: str | Column, right: str,
                       take: dict[str, str], how: str = "left",
                       exact: bool = False, max_rows: int | None = None,

@@ -14,6 +14,7 @@ match.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -239,7 +240,9 @@ def best_box_per_row(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, box_
     """
     box_cols = [box_id] + flags
     vb = valid_boxes(boxes, bounds).select(*box_cols, *bounds)
-    vb = vb.withColumn("__lvl", _box_level(bounds, levels, max_cells))
+    # The boxes (a small source of protected areas) are read twice - for the
+    # plan statistics and for the cells - so they are cached and derived once.
+    vb = vb.withColumn("__lvl", _box_level(bounds, levels, max_cells)).persist(StorageLevel.MEMORY_AND_DISK)
     size_of = F.element_at(F.array(*[F.lit(s) for s in levels]), F.col("__lvl") + 1)
     stats = vb.agg(
         F.array_sort(F.collect_set(F.when(F.col("__lvl") >= 0, F.col("__lvl")))).alias("levels"),

@@ -9,7 +9,7 @@ from sightline.functions import dates
 from sightline.functions.keys import md5_text
 from sightline.operators import spatial, trends
 from sightline.operators.diversity import presence_indices
-from sightline.operators.joins import BROADCAST_MAX_ROWS, lookup_key, semi_join, sized_broadcast
+from sightline.operators.joins import cached_broadcast, lookup_key, semi_join, sized_broadcast
 from sightline.plans.model import NO_AREA_ID
 
 # National status codes counted as threatened.
@@ -145,9 +145,9 @@ def catalogued_sightings(clean: DataFrame, species_df: DataFrame, provinces_df:
     sp = species_df.select("id_especie", "nombre_cientifico")
     sp = sp.withColumn("__v", F.row_number().over(
         Window.partitionBy(norm("nombre_cientifico")).orderBy("id_especie", "nombre_cientifico")))
-    df = lookup_normalized(clean, sp, "nombre_cientifico", "nombre_cientifico",
-                           {"id_especie": "id_especie", "__v": "__v"}, how="inner",
-                           max_rows=BROADCAST_MAX_ROWS)
+    sp = cached_broadcast(sp.select(norm("nombre_cientifico").alias("__sk"), "id_especie", "__v")
+                          .where(F.col("__sk").isNotNull()))
+    df = (clean.withColumn("__sk", norm("nombre_cientifico")).join(sp, "__sk", "inner").drop("__sk"))
     has_loc = F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
     df = df.withColumn("__has_loc", has_loc).withColumn(
         "__prov_key", F.when(has_loc, F.col("provincia_raw")))
