@@ -121,3 +121,16 @@ def test_dim_date_is_not_dense(spark):
     out = {r["fecha"]: r for r in marts.dim_date(_build(spark, sightings=rows).sightings()).collect()}
     assert set(out) == {dt.date(2031, 5, 2), dt.date(2024, 1, 7)}
     assert out[dt.date(2024, 1, 7)]["dia_semana"] == 0
+
+
+def test_repartitioning_changes_nothing(spark, data_root):
+    import os
+
+    from sightline.sources.io import load_tables
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    shuffled = dict(t, observaciones=t["observaciones"].repartition(7, "scientific_name"),
+                    censos=t["censos"].repartition(3))
+    a, b = Build(spark, t), Build(spark, shuffled)
+    for name in ("fact_sightings", "fact_diversity", "fact_annual_census"):
+        x, y = getattr(a, name)(), getattr(b, name)()
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
