@@ -73,8 +73,14 @@ def assert_unique(df: DataFrame, keys: list[str], what: str = "table") -> None:
 
 
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace target rows whose key is in the batch, insert the rest, delete nothing."""
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    """Replace target rows whose key is in the batch, insert the rest, delete nothing.
+
+    A batch's keys are usually far fewer than the target's rows, so they are
+    broadcast when a size check allows and the target is filtered in place
+    without a shuffle; a large batch falls back to a shuffle anti join.
+    """
+    from sightline.operators.joins import sized_broadcast
+    kept = target.join(sized_broadcast(batch.select(*keys)), keys, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
