@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ from sightline.llm.arrow_text import slices, text_bytes
 from sightline.llm.workers import map_batches
 
 # Text encoded at once; distinct pieces are looked up once in it.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Pieces that a worker remembers at most; then it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # White space beyond ASCII, the separators 1C to 1F, and "<|", which may open a special token: such texts are encoded whole.
 UNUSUAL = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<\|")
 UNUSUAL_STARTS = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80", b"<|")
@@ -65,10 +65,15 @@ class PieceEncoder:
             self.forget()
         new = [p for p in pieces if p not in self.known]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            sizes, ids = [], array("i")
+            for start in range(0, len(new), 2000):  # the library's results are large while they last
+                for e in self.tokenizer.encode_batch_fast(new[start:start + 2000], add_special_tokens=False):
+                    found = e.ids
+                    sizes.append(len(found))
+                    ids.extend(found)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(list(map(len, found)))])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.int32)])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
