@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm import language, line_dedup, packing, quality, simhash, token_files
+from sightline.llm import language, licenses, line_dedup, neighbours, packing, quality, simhash, token_files, vector_dedup
 from sightline.llm.storage import new_path
 from sightline.llm.workers import map_batches
 
@@ -86,3 +86,19 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     pieces = packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers))
     return _with_checksum(pieces.withColumn("length", F.size("ids").cast("long"))).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.col("offset").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of at least 0.98."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"), min_cosine=0.98)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences found in every document."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))

@@ -6,15 +6,16 @@ import tempfile
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import sightline
 
 _sent: set[str] = set()
 
 
-def _send_package(context) -> None:
+def send_package(spark: SparkSession) -> None:
     """Send the package's modules to the executors, once per application."""
+    context = spark.sparkContext
     root = Path(sightline.__file__).parent
     if context.applicationId in _sent or not root.is_dir():
         return
@@ -28,5 +29,5 @@ def _send_package(context) -> None:
 
 def map_batches(df: DataFrame, run, schema) -> DataFrame:
     """``df.mapInArrow`` with this package's modules at hand on every executor."""
-    _send_package(df.sparkSession.sparkContext)
+    send_package(df.sparkSession)
     return df.mapInArrow(run, schema)
