@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm import language, licenses, line_dedup, neighbours, packing, quality, simhash, token_files, vector_dedup
+from sightline.llm import language, licenses, line_dedup, neighbours, packing, quality, sentencepieces, simhash, token_files, vector_dedup
 from sightline.llm.storage import new_path
 from sightline.llm.workers import map_batches
 
@@ -102,3 +102,15 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Known licences found in every document."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, counted and checked, and whether they decode to its text."""
+    model = _tokenizer("piece_bpe_32k.model", tokenizers)
+    docs = _table(spark, folder, "documents")
+    decoded = sentencepieces.decode(sentencepieces.encode(docs, model), model, text_col="decoded")
+    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    checked = _with_checksum(decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                                            F.xxhash64("decoded").alias("decoded_hash"), "ids"))
+    return checked.join(texts, "doc_id").select("doc_id", "n_tokens", "ids_crc32",
+                                                (F.col("hash") == F.col("decoded_hash")).alias("restored"))
