@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ from sightline.llm.arrow_text import slices, text_bytes
 from sightline.llm.workers import map_batches
 
 # Text encoded at once; distinct pieces are looked up once in it.
-SLICE_BYTES = 2 << 20
-# Pieces that a worker remembers at most; then it starts afresh.
-REMEMBERED = 200_000
+SLICE_BYTES = 4 << 20
+# When a worker remembers more pieces, it drops those that it met in one slice only.
+REMEMBERED = 400_000
 # White space beyond ASCII, the separators 1C to 1F, and "<|", which may open a special token: such texts are encoded whole.
 UNUSUAL = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<\|")
 UNUSUAL_STARTS = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80", b"<|")
@@ -37,6 +37,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``values[start:end]`` of all ranges, one after another."""
+    size = ends - starts
+    before = np.cumsum(size) - size
+    return values[np.arange(size.sum()) + np.repeat(starts - before, size)]
+
+
 class PieceEncoder:
     """Encodes texts by their pieces; ids equal those of the tokenizer on the whole text.
 
@@ -50,11 +57,19 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.lower_case = self.whole("A quick Word") == self.whole("a quick word")
-        self.forget()
+        self.known: dict[str, int] = {}
+        self.starts, self.ids, self.used = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        """Drop the pieces that were of use only once."""
+        kept = np.flatnonzero(self.used)
+        if len(kept) > REMEMBERED // 2:
+            kept = kept[:0]
+        self.ids = _ranges(self.ids, self.starts[kept], self.starts[kept + 1])
+        self.starts = np.concatenate([[0], np.cumsum((self.starts[1:] - self.starts[:-1])[kept])])
+        names = list(self.known)
+        self.known = {names[i]: n for n, i in enumerate(kept)}
+        self.used = np.zeros(len(kept), bool)
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -63,18 +78,20 @@ class PieceEncoder:
         """Where each distinct piece is remembered; new ones are encoded first."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = [p for p in pieces if p not in self.known]
+        old, new = len(self.known), [p for p in pieces if p not in self.known]
         if new:
-            sizes, ids = [], array("i")
-            for start in range(0, len(new), 2000):  # the library's results are large while they last
-                for e in self.tokenizer.encode_batch_fast(new[start:start + 2000], add_special_tokens=False):
-                    found = e.ids
-                    sizes.append(len(found))
-                    ids.extend(found)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            sizes, ids = [], [self.ids]
+            for start in range(0, len(new), 10_000):  # the library's results are large while they last
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(new[start:start + 10_000], add_special_tokens=False)]
+                sizes += map(len, found)
+                ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            self.known.update(zip(new, range(old, old + len(new))))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.int32)])
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+            self.ids = np.concatenate(ids)
+            self.used = np.concatenate([self.used, np.zeros(len(new), bool)])
+        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self.used[numbers[numbers < old]] = True
+        return numbers
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, ``end_id`` after each text, and the offsets of each text. Null reads as empty."""
@@ -94,9 +111,8 @@ class PieceEncoder:
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         numbers = self._numbers(pieces.dictionary.to_pylist())
         at = numbers[pieces.indices.to_numpy()] if len(cuts) > 1 else np.zeros(0, np.int64)
-        first, size = self.starts[at], self.starts[at + 1] - self.starts[at]
-        before = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(before[-1]) + np.repeat(first - before[:-1], size)]
+        ids = _ranges(self.ids, self.starts[at], self.starts[at + 1])
+        before = np.concatenate([[0], np.cumsum(self.starts[at + 1] - self.starts[at])])
         ends = before[np.searchsorted(cuts, offsets)]
         if odd:
             parts = [odd.get(i, ids[ends[i]:ends[i + 1]]) for i in range(len(texts))]

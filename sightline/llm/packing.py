@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.encoding import encode_documents
 from sightline.llm.storage import partition_starts, stored
-from sightline.llm.workers import map_batches
+from sightline.llm.workers import batch_rows, map_batches
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id",
@@ -27,7 +27,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, i
     sequence but the last is full. A null text is empty and gives the end id
     alone; rows that repeat an id are packed one by one.
     """
-    tokens = stored(encode_documents(docs, tokenizer, end_id, id_col, text_col), "tokens")
+    with batch_rows(docs.sparkSession, 1000):
+        tokens = stored(encode_documents(docs, tokenizer, end_id, id_col, text_col), "tokens")
     placed = tokens.join(F.broadcast(partition_starts(tokens, "part", "n_tokens")), "part").select(
         id_col, (F.col("before") + F.col("first")).alias("place"), "ids")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.encoding import encode_documents
 from sightline.llm.storage import partition_starts
+from sightline.llm.workers import batch_rows
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
@@ -25,14 +26,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id
     """
     ordered = (docs.select(id_col, text_col).repartitionByRange(F.col(id_col).asc_nulls_first())
                .sortWithinPartitions(F.col(id_col).asc_nulls_first()))
-    (encode_documents(ordered, tokenizer, end_id, id_col, text_col).write
-     .option("parquet.block.size", row_group_bytes)
-     .option("parquet.page.row.count.limit", page_rows)
-     .option("parquet.writer.version", "PARQUET_2_0")
-     .option("parquet.enable.dictionary", "true")
-     .option(f"parquet.enable.dictionary#{id_col}", "false")
-     .option("parquet.enable.dictionary#before", "false")
-     .option("compression", "zstd").parquet(path))
+    with batch_rows(docs.sparkSession, 1000):
+        (encode_documents(ordered, tokenizer, end_id, id_col, text_col).write
+         .option("parquet.block.size", row_group_bytes)
+         .option("parquet.page.row.count.limit", page_rows)
+         .option("parquet.writer.version", "PARQUET_2_0")
+         .option("parquet.enable.dictionary", "true")
+         .option(f"parquet.enable.dictionary#{id_col}", "false")
+         .option("parquet.enable.dictionary#before", "false")
+         .option("compression", "zstd").parquet(path))
 
 
 def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:

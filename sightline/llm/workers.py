@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,3 +32,15 @@ def map_batches(df: DataFrame, run, schema) -> DataFrame:
     """``df.mapInArrow`` with this package's modules at hand on every executor."""
     send_package(df.sparkSession)
     return df.mapInArrow(run, schema)
+
+
+@contextmanager
+def batch_rows(spark: SparkSession, rows: int):
+    """Within this context, jobs hand at most ``rows`` rows at once to Python workers: rows can hold long texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
