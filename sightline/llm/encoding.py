@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,8 @@ REMEMBERED = 400_000
 UNUSUAL = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<\|")
 UNUSUAL_STARTS = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80", b"<|")
 
+WORD = re.compile(" ?[a-zA-Z]+")
+
 SPACE, LETTER, STOP, CONTROL = np.zeros((4, 256), bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LETTER[65:91] = LETTER[97:123] = True
@@ -57,7 +60,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.lower_case = self.whole("A quick Word") == self.whole("a quick word")
-        self.known: dict[str, int] = {}
+        # How the model writes the space before a word, found by trial; None if it can't be asked directly.
+        self.space = next((mark for mark in ("\u0120", "") if all(
+            self._model_ids(p, mark) == self.whole(p) for p in (" the", "stone", " unforeseeable", "ing"))), None)
+        self.known = pa.array([], pa.string())
         self.starts, self.ids, self.used = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
 
     def forget(self) -> None:
@@ -65,32 +71,42 @@ class PieceEncoder:
         kept = np.flatnonzero(self.used)
         if len(kept) > REMEMBERED // 2:
             kept = kept[:0]
+        self.known = self.known.take(pa.array(kept))
         self.ids = _ranges(self.ids, self.starts[kept], self.starts[kept + 1])
         self.starts = np.concatenate([[0], np.cumsum((self.starts[1:] - self.starts[:-1])[kept])])
-        names = list(self.known)
-        self.known = {names[i]: n for n, i in enumerate(kept)}
         self.used = np.zeros(len(kept), bool)
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
+    def _model_ids(self, piece: str, space: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(piece.replace(" ", space))]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece. Plain words go straight to the model, since nothing in them is normalised or cut."""
+        plain = [self.space is not None and WORD.fullmatch(p) is not None for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, plain) if not w], add_special_tokens=False))
+        return [self._model_ids(p, self.space) if w else next(others).ids for p, w in zip(pieces, plain)]
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """Where each distinct piece is remembered; new ones are encoded first."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        old, new = len(self.known), [p for p in pieces if p not in self.known]
-        if new:
+        at = pc.index_in(pieces, value_set=self.known)
+        numbers, fresh = at.fill_null(0).to_numpy().astype(np.int64), at.is_null().to_numpy(zero_copy_only=False)
+        self.used[numbers[~fresh]] = True
+        if fresh.any():
+            new = pieces.filter(at.is_null())
             sizes, ids = [], [self.ids]
             for start in range(0, len(new), 10_000):  # the library's results are large while they last
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(new[start:start + 10_000], add_special_tokens=False)]
+                found = self._encode_pieces(new[start:start + 10_000].to_pylist())
                 sizes += map(len, found)
                 ids.append(np.fromiter(chain.from_iterable(found), np.int32))
-            self.known.update(zip(new, range(old, old + len(new))))
+            numbers[fresh] = len(self.known) + np.arange(len(new))
+            self.known = pa.concat_arrays([self.known, new])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
             self.ids = np.concatenate(ids)
             self.used = np.concatenate([self.used, np.zeros(len(new), bool)])
-        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        self.used[numbers[numbers < old]] = True
         return numbers
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +125,7 @@ class PieceEncoder:
         cut[offsets] = True
         cuts = np.flatnonzero(cut).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        numbers = self._numbers(pieces.dictionary.to_pylist())
+        numbers = self._numbers(pieces.dictionary)
         at = numbers[pieces.indices.to_numpy()] if len(cuts) > 1 else np.zeros(0, np.int64)
         ids = _ranges(self.ids, self.starts[at], self.starts[at + 1])
         before = np.concatenate([[0], np.cumsum(self.starts[at + 1] - self.starts[at])])
