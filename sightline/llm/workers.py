@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 import sightline
 
+BATCH_ROWS = 1000
 _sent: set[str] = set()
 
 
@@ -29,18 +29,12 @@ def send_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, run, schema) -> DataFrame:
-    """``df.mapInArrow`` with this package's modules at hand on every executor."""
-    send_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
-
+    """``df.mapInArrow`` with this package's modules at hand on every executor.
 
-@contextmanager
-def batch_rows(spark: SparkSession, rows: int):
-    """Within this context, jobs hand at most ``rows`` rows at once to Python workers: rows can hold long texts."""
+    Rows hold long texts, so the session hands over ``BATCH_ROWS`` at once at most from here on.
+    """
+    send_package(df.sparkSession)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    if not 0 < int(df.sparkSession.conf.get(key)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(key, str(BATCH_ROWS))
+    return df.mapInArrow(run, schema)
