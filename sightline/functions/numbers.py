@@ -32,16 +32,18 @@ def parse_rounded_int(c, strict: bool = False, to: str = "int") -> Column:
     """Read text as a number and round it to a whole value: '1998.0' is 1998.
 
     The cast goes through ``decimal(38,0)``, which rounds halves up. With
-    ``strict`` a non-numeric value fails the job; otherwise it becomes NULL.
+    ``strict`` a non-numeric value fails the job; otherwise it becomes NULL,
+    as does a number too large for ``to``.
     """
-    dec = col(c).cast("decimal(38,0)") if strict else col(c).try_cast("decimal(38,0)")
-    return dec.cast(to)
+    if strict:
+        return col(c).cast("decimal(38,0)").cast(to)
+    return col(c).try_cast("decimal(38,0)").try_cast(to)
 
 
 def extract_number(c) -> Column:
-    """The first unsigned number in free text, rounded half up: '12.5 m' is 13."""
+    """The first unsigned number in free text, rounded half up: '12.5 m' is 13. NULL if it exceeds a bigint."""
     found = F.regexp_substr(col(c), F.lit(NUMBER_PATTERN))
-    return found.try_cast("decimal(38,0)").cast("long")
+    return found.try_cast("decimal(38,0)").try_cast("long")
 
 
 def parse_boolean(c, default: bool | None = None) -> Column:

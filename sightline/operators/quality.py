@@ -86,15 +86,23 @@ def _row_condition(chk: Check) -> Column | None:
 
 
 def _status(fallos: Column, severity: Column) -> Column:
-    return F.when(fallos == 0, F.lit("pass")).otherwise(severity)
+    return F.when(fallos.isNull(), F.lit("skipped")).when(fallos == 0, F.lit("pass")).otherwise(severity)
 
 
 def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """The report: one row per check with its failure count and status."""
+    """The report: one row per check with its failure count and status.
+
+    A check that needs a table missing from ``tables`` is ``skipped`` and has no count.
+    """
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
+    skipped = [c for c in checks if c.table not in tables or (c.parent and c.parent not in tables)]
     for chk in checks:
-        by_table.setdefault(chk.table, []).append(chk)
+        if chk not in skipped:
+            by_table.setdefault(chk.table, []).append(chk)
+    if skipped:
+        parts.append(spark.createDataFrame([(c.table, c.test, c.column, c.severity, None) for c in skipped],
+                                           "tabla string, prueba string, columna string, severidad string, fallos long"))
     for name, cks in by_table.items():
         df = tables[name]
         row_checks = [c for c in cks if _row_condition(c) is not None]

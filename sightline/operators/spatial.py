@@ -49,12 +49,16 @@ def _contains(lat: Column, lon: Column, bounds) -> Column:
     return lat.between(la0, la1) & lon.between(lo0, lo1)
 
 
+def _cells_along(low: Column, high: Column, size) -> Column:
+    """Grid cells between two bounds, as a double: bounds may be any finite number."""
+    return F.floor(high / size).cast("double") - F.floor(low / size).cast("double") + 1
+
+
 def _box_level(bounds, levels, max_cells) -> Column:
     la0, la1, lo0, lo1 = (F.col(b) for b in bounds)
 
     def ncells(size: float) -> Column:
-        return ((F.floor(la1 / size) - F.floor(la0 / size) + 1).cast("double")
-                * (F.floor(lo1 / size) - F.floor(lo0 / size) + 1).cast("double"))
+        return _cells_along(la0, la1, size) * _cells_along(lo0, lo1, size)
 
     expr = None
     for i, size in enumerate(levels):
@@ -126,8 +130,7 @@ def bbox_pairs(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
 
 def _cell_count(bounds, size: Column) -> Column:
     la0, la1, lo0, lo1 = (F.col(b) for b in bounds)
-    return ((F.floor(la1 / size) - F.floor(la0 / size) + 1)
-            * (F.floor(lo1 / size) - F.floor(lo0 / size) + 1))
+    return _cells_along(la0, la1, size) * _cells_along(lo0, lo1, size)
 
 
 def bbox_pairs_nested(points: DataFrame, boxes: DataFrame, lat: str, lon: str,

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.text import norm
 from sightline.operators import history as hist
 from sightline.operators.incremental import assert_unique
 from sightline.plans import cleaning, marts, model
@@ -151,8 +152,13 @@ class Build:
             self.dim_species(), self.population_census()))
 
     def fact_sightings(self):
-        return self._get("fact_sightings", lambda: marts.fact_sightings_from_clean(
-            self.clean_sightings(), self.species(), self.provinces(), self.protected_areas()))
+        def make():
+            # A name that matches two species would repeat the fact's key; the small species table tells.
+            assert_unique(self.species().select(norm("nombre_cientifico").alias("nombre_cientifico")),
+                          ["nombre_cientifico"], "species names of the sightings fact")
+            return marts.fact_sightings_from_clean(
+                self.clean_sightings(), self.species(), self.provinces(), self.protected_areas())
+        return self._get("fact_sightings", make)
 
     def fact_annual_census(self):
         return self._get("fact_annual_census", lambda: marts.fact_annual_census(
@@ -191,12 +197,19 @@ GOLD_TABLES = ["dim_region", "dim_place", "dim_date", "dim_protected_area", "dim
                "dim_census_species", "fact_sightings", "fact_annual_census", "fact_diversity"]
 
 
-def table_inventory(spark: SparkSession, build: Build) -> DataFrame:
-    """(tabla, capa, ruta, filas) for every published table, as one lazy union."""
+def table_inventory(spark: SparkSession, build: Build, failed: set[str] = frozenset()) -> DataFrame:
+    """(tabla, capa, ruta, filas) for every published table, as one lazy union.
+
+    Tables in ``failed`` could not be built and have neither path nor count.
+    """
     parts = []
     for name in SILVER_TABLES + GOLD_TABLES:
-        df = getattr(build, name)()
         layer = "silver" if name in SILVER_TABLES else "gold"
+        if name in failed:
+            parts.append(spark.range(1).select(F.lit(name).alias("tabla"), F.lit(layer).alias("capa"), F.lit(None).cast(
+                "string").alias("ruta"), F.lit(None).cast("long").alias("filas")))
+            continue
+        df = getattr(build, name)()
         parts.append(df.agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("tabla"), F.lit(layer).alias("capa"),
             F.lit(build.published.get(name)).alias("ruta"), "filas"))

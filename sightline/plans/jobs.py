@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.operators.incremental import DuplicateKeyError
 from sightline.operators import history as hist
 from sightline.operators.quality import check_freshness, run_checks
 from sightline.plans import checks, cleaning, loads, reports, verification
@@ -272,22 +273,27 @@ def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return run_checks(spark, b.src, checks.SOURCE_CHECKS)
 
 
-def _all_tables(b: Build) -> dict[str, DataFrame]:
+def _all_tables(b: Build) -> tuple[dict[str, DataFrame], set[str]]:
+    """Every table that can be built, and the names of those that repeated keys keep from being built."""
     from sightline.plans.build import GOLD_TABLES, SILVER_TABLES
-    out = dict(b.src)
+    out, failed = dict(b.src), set()
     for name in SILVER_TABLES + GOLD_TABLES:
-        out[name] = getattr(b, name)()
-    return out
+        try:
+            out[name] = getattr(b, name)()
+        except DuplicateKeyError:
+            failed.add(name)
+    return out, failed
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All declared checks over sources, seeds, model, history and marts.
 
     The model is published to the shared folder first, so the checks read
-    stored tables rather than recomputing each one per check.
+    stored tables rather than recomputing each one per check. Checks that need
+    a table which repeated keys keep from being built are reported as skipped.
     """
     b = _build(spark, root, publish=True)
-    return run_checks(spark, _all_tables(b), checks.ALL_CHECKS)
+    return run_checks(spark, _all_tables(b)[0], checks.ALL_CHECKS)
 
 
 def full_build(spark: SparkSession, root: str) -> DataFrame:
@@ -297,9 +303,10 @@ def full_build(spark: SparkSession, root: str) -> DataFrame:
     one row summarising the checks.
     """
     b = _build(spark, root, publish=True)
-    report = run_checks(spark, _all_tables(b), checks.ALL_CHECKS)
+    tables, failed = _all_tables(b)
+    report = run_checks(spark, tables, checks.ALL_CHECKS)
     report = publish_table(report, f"{b.publish_root}/quality_report")
-    inv = table_inventory(spark, b)
+    inv = table_inventory(spark, b, failed)
     summary = report.agg(F.count_if(F.col("estado") == "error").alias("filas")).select(
         F.lit("quality_report_errors").alias("tabla"), F.lit("checks").alias("capa"),
         F.lit(f"{b.publish_root}/quality_report").alias("ruta"), "filas")

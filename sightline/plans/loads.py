@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sightline.functions.text import norm
 from sightline.operators.incremental import (
     VersionedTable, assert_unique, incremental_filter, merge_upsert, schema_guard,
 )
@@ -78,8 +79,11 @@ def replay_loads(raw: DataFrame, species: DataFrame, run_of: Column) -> DataFram
     mark when run 1 loaded nothing dated). A version is loaded iff it starts
     in run 1 or its date reaches the watermark of its starting run, and the
     final row of an id is its latest loaded version. Everything is a few
-    grouped passes keyed on the id plus a tiny per-run table.
+    grouped passes keyed on the id plus a tiny per-run table. A repeated species
+    name would repeat ids, which stops a load, and so stops the replay.
     """
+    assert_unique(species.select(norm("nombre_cientifico").alias("nombre_cientifico")), ["nombre_cientifico"],
+                  "species names of the replayed loads")
     rows = raw.where(cleaning.sighting_passes()).withColumn("__run", run_of)
     w_rank = Window.partitionBy("id").orderBy(*cleaning.sighting_order())
     rows = rows.withColumn("__rank", F.row_number().over(w_rank))

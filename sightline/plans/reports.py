@@ -148,17 +148,28 @@ def area_overlap_pairs(areas: DataFrame) -> DataFrame:
     return box_overlap_pairs(boxes, "id_area_protegida")
 
 
-# Relative standard deviation of the fixed-memory distinct count.
+# Relative standard deviation of the fixed-memory distinct count, and the estimate up to which groups are counted exactly.
 RICHNESS_RSD = 0.01
+SMALL_RICHNESS = 40
 
 
 def approx_species_richness(triples: DataFrame) -> DataFrame:
-    """HyperLogLog++ species count per region and year, bounded by the triple count."""
+    """HyperLogLog++ species count per region and year; small groups are counted exactly.
+
+    Groups with a small estimate hold few distinct rows after map-side
+    combination, so counting them costs little whatever their number of rows.
+    """
     out = triples.groupBy("id_ccaa", "anio").agg(
         F.approx_count_distinct("id_especie", RICHNESS_RSD).alias("__est"),
         F.count(F.lit(1)).alias("__rows"))
-    return out.select("id_ccaa", "anio", F.least(F.greatest(F.col("__est"), F.lit(1)),
-                                                 F.col("__rows")).cast("long").alias("n_especies_aprox"))
+    small = out.where(F.col("__est") <= SMALL_RICHNESS).select(
+        F.col("id_ccaa").alias("__region"), F.col("anio").alias("__year"))
+    same = F.col("id_ccaa").eqNullSafe(F.col("__region")) & F.col("anio").eqNullSafe(F.col("__year"))
+    exact = (triples.join(small, same, "left_semi").groupBy(F.col("id_ccaa").alias("__region"), F.col("anio").alias("__year"))
+             .agg(F.count_distinct("id_especie").alias("__exact")))
+    estimate = F.least(F.greatest(F.col("__est"), F.lit(1)), F.col("__rows"))
+    return out.join(exact, same, "left").select(
+        "id_ccaa", "anio", F.coalesce("__exact", estimate).cast("long").alias("n_especies_aprox"))
 
 
 def approx_top_species(fact: DataFrame, provinces: DataFrame, k: int = 10) -> DataFrame:

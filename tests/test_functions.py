@@ -124,3 +124,12 @@ def test_calendar_labels(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 7),), (dt.date(2024, 12, 1),)], "d date")
     out = df.select(dates.day_of_week("d"), dates.season("d"), dates.month_name("d")).collect()
     assert [tuple(r) for r in out] == [(0, "Invierno", "Enero"), (0, "Invierno", "Diciembre")]
+
+
+def test_oversized_numbers_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from sightline.functions import numbers
+    row = spark.createDataFrame([("9" * 25 + " m", "19981998199")], "a string, y string").select(
+        numbers.extract_number("a").alias("a"), numbers.parse_rounded_int("y").alias("y"), F.lit(1)).first()
+    assert row["a"] is None and row["y"] is None

@@ -103,3 +103,9 @@ def test_cleaning_reads_only_needed_columns(spark, data_root):
     df = cleaning.clean_sightings(raw).select("id_avistamiento", "fecha")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+def test_small_groups_are_counted_exactly(spark):
+    """2,000 made-up regions of 20 species each."""
+    triples = spark.range(40_000).selectExpr("string(id % 2000) id_ccaa", "2024 anio", "md5(string(id)) id_especie")
+    assert reports.approx_species_richness(triples).where("n_especies_aprox <> 20").count() == 0
