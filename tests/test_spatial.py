@@ -77,3 +77,11 @@ def test_overlap_pairs_equal_brute_force(spark):
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.where("solape_lat < 0 or solape_lon < 0").count() == 0
+
+
+def test_huge_finite_bounds_hold_their_points(spark):
+    points = spark.createDataFrame([(1, 40.0, 3.0), (2, -5.0, 3.0)], "pid int, lat double, lon double")
+    boxes = spark.createDataFrame([("wide", -1.0, 1e30, -1.0, 1e30)],
+                                  "id string, lat_min double, lat_max double, lon_min double, lon_max double")
+    pairs = spatial.bbox_pairs(points, boxes, "lat", "lon").select("pid", "id").collect()
+    assert [tuple(p) for p in pairs] == [(1, "wide")]
