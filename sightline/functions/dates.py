@@ -82,8 +82,3 @@ def day_of_week(date) -> Column:
 def month_name(date) -> Column:
     """Spanish month name of the date."""
     return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(col(date)))
-
-
-def day_start(date) -> Column:
-    """The date at 00:00:00 UTC as a timestamp."""
-    return F.to_timestamp(col(date))

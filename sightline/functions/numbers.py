@@ -63,13 +63,3 @@ def parse_boolean(c, default: bool | None = None) -> Column:
 def null_non_positive(c) -> Column:
     """A value of 0 or below becomes NULL; the row stays."""
     return F.when(col(c) > 0, col(c))
-
-
-def fill_unmatched(c, value) -> Column:
-    """Replace NULL with ``value`` after an outer match."""
-    return F.coalesce(col(c), F.lit(value))
-
-
-def match_flag(c) -> Column:
-    """True when a lookup found a row."""
-    return col(c).isNotNull()

@@ -1,47 +1,12 @@
-"""Small relational building blocks: projections, filters and joins of aggregates."""
+"""Small filters."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select columns, renaming each ``source -> target``."""
-    return df.select(*[F.col(a).alias(b) for a, b in mapping.items()])
-
-
-def filter_in_normalized(df: DataFrame, col: str, allowed) -> DataFrame:
-    """Rows whose upper-cased, trimmed value is in ``allowed``; NULL is dropped."""
-    return df.where(F.upper(F.trim(F.col(col))).isin(*allowed))
-
-
-def filter_required(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows with no NULL in ``cols`` (NaN is a value and is kept)."""
-    cond: Column | None = None
-    for c in cols:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df if cond is None else df.where(cond)
-
-
 def filter_year_range(df: DataFrame, col: str, min_year: int, as_of: str | None = None) -> DataFrame:
     """Rows with ``col`` between ``min_year`` and the year of ``as_of`` (today by default)."""
     last = F.year(F.lit(as_of).cast("date")) if as_of else F.year(F.current_date())
     return df.where(F.col(col).between(F.lit(min_year), last))
-
-
-def join_aggregates(base: DataFrame, others: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Left-join per-group aggregates onto ``base``; a missing side stays NULL.
-
-    Group keys are compared NULL-safely, so a NULL year meets its own group.
-    """
-    out = base
-    for o in others:
-        renamed = o.select(*[F.col(k).alias(f"__j_{k}") for k in keys],
-                           *[c for c in o.columns if c not in keys])
-        cond = None
-        for k in keys:
-            e = out[k].eqNullSafe(renamed[f"__j_{k}"])
-            cond = e if cond is None else cond & e
-        out = out.join(renamed, cond, "left").drop(*[f"__j_{k}" for k in keys])
-    return out

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.keys import md5_text
 
 
 def keep_first(df: DataFrame, keys: list[str | Column], order: list[Column]) -> DataFrame:
@@ -24,14 +23,3 @@ def rank_within(df: DataFrame, keys: list[str | Column], order: list[Column],
     """Add the 1-based position of each row within its key under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
-
-
-def distinct_dimension(df: DataFrame, cols: list[str], key_name: str,
-                       key: Column | None = None) -> DataFrame:
-    """Distinct values of ``cols`` with a non-NULL first column, keyed.
-
-    The key defaults to the MD5 of the first column's text.
-    """
-    out = df.select(*cols).where(F.col(cols[0]).isNotNull()).distinct()
-    k = key if key is not None else md5_text(cols[0])
-    return out.select(k.alias(key_name), *cols)

@@ -44,9 +44,3 @@ def presence_indices(s: Column) -> tuple[Column, Column]:
     """Shannon and Simpson when every item weighs 1: ln S and 1 - 1/S."""
     sd = s.cast("double")
     return F.lit(0.0) + F.log(sd), F.lit(1.0) - F.lit(1.0) / sd
-
-
-def share_of_total(df: DataFrame, keys: list[str], n: str, out: str = "p") -> DataFrame:
-    """``n`` divided by its group total, as a double."""
-    from pyspark.sql import Window
-    return df.withColumn(out, F.col(n).cast("double") / F.sum(n).over(Window.partitionBy(*keys)))

@@ -11,9 +11,8 @@ import datetime as dt
 import os
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 class SchemaDriftError(ValueError):
@@ -51,20 +50,20 @@ def incremental_filter(source: DataFrame, target: DataFrame | None, col: str,
     return source.crossJoin(F.broadcast(mark)).where(cond).drop("__mark")
 
 
-def _strip_nullability(dtype: T.DataType) -> str:
-    return dtype.simpleString()
-
-
 def schema_guard(target: DataFrame, batch: DataFrame) -> None:
     """Stop when the batch adds, removes or retypes a column (nullability ignored)."""
-    t = [(f.name, _strip_nullability(f.dataType)) for f in target.schema.fields]
-    b = [(f.name, _strip_nullability(f.dataType)) for f in batch.schema.fields]
+    t, b = target.dtypes, batch.dtypes
     if t != b:
         added = sorted(set(b) - set(t))
         removed = sorted(set(t) - set(b))
         raise SchemaDriftError(f"schema drift: added {added}, removed {removed}")
 
 
+def has_unique(df: DataFrame, keys: list[str]) -> bool:
+    """Whether no key occurs twice."""
+    return df.groupBy(*keys).count().where(F.col("count") > 1).isEmpty()
+
+
 def assert_unique(df: DataFrame, keys: list[str], what: str = "table") -> None:
     """Fail when a key occurs twice (one aggregate over the keys)."""
     dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(5).collect()
@@ -87,8 +86,9 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
 class VersionedTable:
     """A table stored as numbered version folders under one root.
 
-    ``write`` always creates a new folder and only then records it as the
-    current version, so readers of the previous version are never disturbed.
+    ``write`` always creates a new folder, which becomes the current version
+    once it is complete, so readers of the previous version are never disturbed.
+    Old versions stay until the owner of the storage removes them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -130,10 +130,15 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(marker)
         return p.getFileSystem(conf).exists(p)
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """The latest committed version, or the latest one below ``before``."""
+    def path(self, before: int | None = None) -> str | None:
+        """Folder of the latest complete version, or of the latest one below ``before``."""
         v = [x for x in self.versions() if before is None or x < before]
-        return self.spark.read.parquet(f"{self.root}/v{v[-1]}") if v else None
+        return f"{self.root}/v{v[-1]}" if v else None
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The latest complete version, or the latest one below ``before``."""
+        path = self.path(before)
+        return self.spark.read.parquet(path) if path else None
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v{version}")

@@ -4,8 +4,8 @@ Lookups carry no broadcast hint by default: Catalyst broadcasts a side whose
 estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and plans a
 shuffle join otherwise, and adaptive execution re-checks the real size at run
 time. ``sized_broadcast`` is for sides whose size Catalyst cannot estimate
-(exploded or aggregated rows): it counts at most ``max_rows + 1`` rows and
-hints a broadcast only within that bound.
+(exploded or aggregated rows): it measures the side first and hints a broadcast
+only within its bounds.
 """
 
 from __future__ import annotations
@@ -14,32 +14,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.text import norm
+from sightline.session import materialize
 
-# Lookup sides up to this many rows are broadcast; larger ones are shuffled.
+# Lookup sides within both bounds are broadcast; larger ones are shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` is within the bounds of a broadcast; reads at most ``max_rows + 1`` rows."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    width = sum(texts, F.lit(8 * len(df.columns)))
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(width).alias("bytes")).first()
+    return size["rows"] <= max_rows and (size["bytes"] or 0) <= BROADCAST_MAX_BYTES
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows and ``BROADCAST_MAX_BYTES``."""
+    return F.broadcast(df) if _fits(df, max_rows) else df
 
 
-def cached_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``sized_broadcast`` for a side that is expensive to derive: the side is
-    cached while its size is checked, so the broadcast reads the cached rows
-    instead of deriving them again. Beyond the bound the cache is dropped."""
-    from pyspark import StorageLevel
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+def stored_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``sized_broadcast`` for a side that is expensive to derive: it is stored
+    first, so the size check and the join both read the stored rows."""
+    return sized_broadcast(materialize(df), max_rows)
 
 
 def lookup_normalized(df: DataFrame, dim: DataFrame, left: str | Column, right: str,
@@ -81,10 +79,3 @@ def semi_join(df: DataFrame, other: DataFrame, key: str, other_key: str | None =
     ok = other_key or key
     keys = other.select(F.col(ok).alias("__sk")).where(F.col("__sk").isNotNull())
     return df.join(keys, df[key] == keys["__sk"], "left_semi")
-
-
-def anti_join(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``other``."""
-    ok = other_key or key
-    keys = other.select(F.col(ok).alias("__ak"))
-    return df.join(keys, df[key] == keys["__ak"], "left_anti")

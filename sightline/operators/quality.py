@@ -1,20 +1,21 @@
 """Declarative data-quality checks.
 
 Each check counts offending rows (or values) over a whole table; zero means
-a pass. Row-level checks on one table share a single aggregate pass, and the
-report is one lazy union of small aggregates, so nothing is collected until
-the report itself is read.
+a pass. Row-level checks on one table share a single aggregate pass, and so do
+all checks of its keys.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sightline.session import materialize
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("tabla", T.StringType()),
     T.StructField("prueba", T.StringType()),
@@ -43,37 +44,6 @@ class Check:
     parent_column: str | None = None
 
 
-def check_not_null(df: DataFrame, c: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.where(F.col(c).isNull())
-
-
-def check_unique(df: DataFrame, c: str) -> DataFrame:
-    """One row per non-NULL value occurring more than once."""
-    return df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1)
-
-
-def check_accepted_values(df: DataFrame, c: str, values) -> DataFrame:
-    """One row per non-NULL value outside ``values``."""
-    return df.where(F.col(c).isNotNull() & ~F.col(c).isin(*values)).groupBy(c).count()
-
-
-def check_relationship(child: DataFrame, c: str, parent: DataFrame, pc: str) -> DataFrame:
-    """Rows whose non-NULL foreign key has no parent row."""
-    keys = parent.select(F.col(pc).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    return child.where(F.col(c).isNotNull()).join(keys, F.col(c) == F.col("__pk"), "left_anti")
-
-
-def check_positive(df: DataFrame, c: str) -> DataFrame:
-    """Rows with a value of 0 or below; NULL passes."""
-    return df.where(F.col(c) <= 0)
-
-
-def check_coordinates(df: DataFrame, lat: str, lon: str) -> DataFrame:
-    """Rows beyond +-90 latitude or +-180 longitude; the limits and NULL pass."""
-    return df.where(~(F.col(lat).between(-90, 90)) | ~(F.col(lon).between(-180, 180)))
-
-
 def _row_condition(chk: Check) -> Column | None:
     if chk.test == "not_null":
         return F.col(chk.column).isNull()
@@ -89,6 +59,36 @@ def _status(fallos: Column, severity: Column) -> Column:
     return F.when(fallos.isNull(), F.lit("skipped")).when(fallos == 0, F.lit("pass")).otherwise(severity)
 
 
+def _key_counts(tables: dict[str, DataFrame], columns: set[tuple[str, str]]) -> DataFrame:
+    """Rows ``(tabla, columna, valor, n)``: how often each non-NULL value of the given columns occurs."""
+    parts = []
+    for name in sorted({t for t, _ in columns}):
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).cast("string").alias("valor"))
+                                     for t, c in sorted(columns) if t == name]))
+        parts.append(tables[name].select(values.alias("v")).select(F.lit(name).alias("tabla"), "v.columna", "v.valor"))
+    return (reduce(DataFrame.unionByName, parts).where(F.col("valor").isNotNull())
+            .groupBy("tabla", "columna", "valor").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _key_failures(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """Report rows of unique checks (values that repeat) and relationship checks (rows without a parent).
+
+    All key columns are counted in one pass per table, and the checks read the stored counts.
+    """
+    columns = {(c.table, c.column) for c in checks} | {(c.parent, c.parent_column) for c in checks if c.parent}
+    counts = materialize(_key_counts(tables, columns))
+    spec = F.broadcast(spark.createDataFrame(
+        [(c.table, c.test, c.column, c.severity, c.parent, c.parent_column) for c in checks],
+        "tabla string, prueba string, columna string, severidad string, padre string, clave string"))
+    repeated = counts.where("n > 1").join(spec.where("prueba = 'unique'"), ["tabla", "columna"]).withColumn("fallos", F.lit(1))
+    parents = counts.select(F.col("tabla").alias("padre"), F.col("columna").alias("clave"), "valor")
+    orphans = (counts.join(spec.where("prueba = 'relationships'"), ["tabla", "columna"])
+               .join(parents, ["padre", "clave", "valor"], "left_anti").withColumn("fallos", F.col("n")))
+    check = ["tabla", "prueba", "columna", "severidad", "padre"]
+    rows = [df.select(*check, F.col("fallos").cast("long")) for df in (spec.withColumn("fallos", F.lit(0)), repeated, orphans)]
+    return reduce(DataFrame.unionByName, rows).groupBy(*check).agg(F.sum("fallos").alias("fallos")).drop("padre")
+
+
 def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """The report: one row per check with its failure count and status.
 
@@ -121,17 +121,9 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
                 for c, a in stack]))
             parts.append(one.select(rows.alias("r")).select(
                 F.lit(name).alias("tabla"), "r.prueba", "r.columna", "r.severidad", "r.fallos"))
-        for c in cks:
-            if c.test == "unique":
-                n = check_unique(df, c.column).agg(F.count(F.lit(1)).alias("fallos"))
-            elif c.test == "relationships":
-                n = check_relationship(df, c.column, tables[c.parent], c.parent_column).agg(
-                    F.count(F.lit(1)).alias("fallos"))
-            else:
-                continue
-            parts.append(n.select(F.lit(name).alias("tabla"), F.lit(c.test).alias("prueba"),
-                                  F.lit(c.column).alias("columna"), F.lit(c.severity).alias("severidad"),
-                                  F.col("fallos").cast("long").alias("fallos")))
+    keyed = [c for c in checks if c not in skipped and c.test in ("unique", "relationships")]
+    if keyed:
+        parts.append(_key_failures(spark, tables, keyed))
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA)
     out = parts[0]
@@ -155,8 +147,3 @@ def check_freshness(df: DataFrame, loaded_at: str, as_of, table: str,
              .otherwise(F.lit("error")))
     return (last.select(F.lit(table).alias("tabla"), "ultima_carga", hours.alias("horas"))
             .withColumn("estado", state))
-
-
-def as_utc(ts: str) -> dt.datetime:
-    """Parse 'YYYY-MM-DD HH:MM:SS' as a naive UTC datetime for literals."""
-    return dt.datetime.fromisoformat(ts)

@@ -14,11 +14,13 @@ match.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.joins import BROADCAST_MAX_ROWS
+from sightline.session import materialize
 
 # Grid cell sizes in degrees, finest first.
 GRID_LEVELS = (0.1, 1.0, 10.0)
@@ -166,58 +168,44 @@ def box_overlap_pairs(boxes: DataFrame, id_col: str,
     """Pairs of box rows with different ids (id_a < id_b as text) whose boxes
     intersect, touching edges included, with the overlap extent on each axis.
 
-    Boxes are replicated into the cells they cover at one shared grid level
-    and joined on the cell. A pair is kept only in the cell holding the
-    lower-left corner of the overlap, so it appears once without a global
-    distinct. Boxes too large for that level pair by a nested loop.
+    Each box has the finest grid level at which it covers few cells, and is also
+    placed in the coarser levels in use. Two boxes meet at the level of the larger
+    one, so a few large boxes do not coarsen the grid for all others. A pair is kept
+    only in the cell holding the lower-left corner of the overlap, so it appears
+    once without a global distinct. Boxes too large for every level pair by a
+    nested loop.
     """
     la0, la1, lo0, lo1 = bounds
-    b = valid_boxes(boxes, bounds).select(F.col(id_col).cast("string").alias("__id"), *bounds)
-    level = len(levels) - 1
-    lvl = _box_level(bounds, levels, max_cells)
-    worst = b.agg(F.max(F.when(lvl >= 0, lvl)).alias("x")).collect()[0]["x"]
-    if worst is not None:
-        level = worst
-    size = levels[level]
-    fits = _box_level(bounds, levels[:level + 1], max_cells) >= 0
-    small, big = b.where(fits), b.where(~fits)
-
-    def extent(a: str, c: str) -> list[Column]:
-        return [F.greatest(F.col(f"{a}_{la0}"), F.col(f"{c}_{la0}")),
-                F.least(F.col(f"{a}_{la1}"), F.col(f"{c}_{la1}")),
-                F.greatest(F.col(f"{a}_{lo0}"), F.col(f"{c}_{lo0}")),
-                F.least(F.col(f"{a}_{lo1}"), F.col(f"{c}_{lo1}"))]
+    b = valid_boxes(boxes, bounds).select(F.col(id_col).cast("string").alias("id"), *bounds)
+    b = b.withColumn("own", _box_level(bounds, levels, max_cells))
+    counts = {r["own"]: r["count"] for r in b.groupBy("own").count().collect()}
+    in_use = F.array(*[F.lit(i) for i in sorted(counts) if i >= 0])
+    n_big = counts.get(-1, 0)
 
     def prefixed(df: DataFrame, p: str) -> DataFrame:
         return df.select(*[F.col(c).alias(f"{p}_{c}") for c in df.columns])
 
-    def finish(j: DataFrame) -> DataFrame:
-        o = extent("a", "b")
-        j = j.where((o[0] <= o[1]) & (o[2] <= o[3]))
-        lo = F.least(F.col("a___id"), F.col("b___id"))
-        hi = F.greatest(F.col("a___id"), F.col("b___id"))
-        return j, o, lo, hi
-
-    cells = _explode_cells(small, bounds, F.lit(size))
-    ca, cb = prefixed(cells, "a"), prefixed(cells, "b")
-    j = ca.join(cb, (F.col("a___cy") == F.col("b___cy")) & (F.col("a___cx") == F.col("b___cx"))
-                & (F.col("a___id") < F.col("b___id")))
-    j, o, _, _ = finish(j)
-    j = j.where((F.col("a___cy") == _cell(o[0], size)) & (F.col("a___cx") == _cell(o[2], size)))
-    grid = j.select(F.col("a___id").alias("id_a"), F.col("b___id").alias("id_b"),
-                    (o[1] - o[0]).alias("solape_lat"), (o[3] - o[2]).alias("solape_lon"))
-
-    if big.limit(1).count() == 0:
-        return grid
-    bb = F.broadcast(prefixed(big, "a"))
-    loop_small = prefixed(small, "b").join(bb, F.col("a___id") != F.col("b___id"))
-    loop_big = prefixed(big, "b").join(bb, F.col("a___id") < F.col("b___id"))
-    loops = []
-    for lj in (loop_small, loop_big):
-        lj, o, lo, hi = finish(lj)
-        loops.append(lj.select(lo.alias("id_a"), hi.alias("id_b"),
-                               (o[1] - o[0]).alias("solape_lat"), (o[3] - o[2]).alias("solape_lon")))
-    return grid.unionByName(loops[0]).unionByName(loops[1])
+    low = [F.greatest(f"a_{c}", f"b_{c}") for c in (la0, lo0)]
+    high = [F.least(f"a_{c}", f"b_{c}") for c in (la1, lo1)]
+    overlap = (low[0] <= high[0]) & (low[1] <= high[1])
+    result = [F.least("a_id", "b_id").alias("id_a"), F.greatest("a_id", "b_id").alias("id_b"),
+              (high[0] - low[0]).alias("solape_lat"), (high[1] - low[1]).alias("solape_lon")]
+    once = F.when(F.col("a_own") == F.col("b_own"), F.col("a_id") < F.col("b_id")).otherwise(F.col("a_id") != F.col("b_id"))
+    parts = []
+    if set(counts) - {-1}:
+        size = F.element_at(F.array(*[F.lit(x) for x in levels]), F.col("level") + 1)
+        placed = b.where("own >= 0").withColumn("level", F.explode(F.filter(in_use, lambda x: x >= F.col("own"))))
+        cells = _explode_cells(placed.withColumn("size", size), bounds, F.col("size"))
+        j = prefixed(cells.where("level = own"), "a").join(
+            prefixed(cells, "b"), (F.col("a_level") == F.col("b_level")) & (F.col("a___cy") == F.col("b___cy"))
+            & (F.col("a___cx") == F.col("b___cx")) & once)
+        corner = (F.col("a___cy") == F.floor(low[0] / F.col("a_size"))) & (F.col("a___cx") == F.floor(low[1] / F.col("a_size")))
+        parts.append(j.where(overlap & corner).select(*result))
+    if n_big or not parts:
+        big = prefixed(b.where("own < 0"), "a")
+        parts.append(prefixed(b, "b").join(F.broadcast(big) if n_big <= MAX_OVERSIZED_BOXES else big, overlap & once)
+                     .select(*result))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _rank(flag: Column) -> Column:
@@ -244,8 +232,8 @@ def best_box_per_row(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, box_
     box_cols = [box_id] + flags
     vb = valid_boxes(boxes, bounds).select(*box_cols, *bounds)
     # The boxes (a small source of protected areas) are read twice - for the
-    # plan statistics and for the cells - so they are cached and derived once.
-    vb = vb.withColumn("__lvl", _box_level(bounds, levels, max_cells)).persist(StorageLevel.MEMORY_AND_DISK)
+    # plan statistics and for the cells - so they are stored and derived once.
+    vb = materialize(vb.withColumn("__lvl", _box_level(bounds, levels, max_cells)))
     size_of = F.element_at(F.array(*[F.lit(s) for s in levels]), F.col("__lvl") + 1)
     stats = vb.agg(
         F.array_sort(F.collect_set(F.when(F.col("__lvl") >= 0, F.col("__lvl")))).alias("levels"),

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sightline.functions.text import norm
 from sightline.operators import history as hist
-from sightline.operators.incremental import assert_unique
+from sightline.operators.incremental import VersionedTable, assert_unique
 from sightline.plans import cleaning, marts, model
-from sightline.sources.io import load_tables, publish_table
+from sightline.sources.io import load_tables
 
 # Default clocks: the census as-of date and the history capture time.
 DEFAULT_AS_OF = "2026-12-31"
@@ -44,9 +44,9 @@ class Build:
         if name not in self._memo:
             df = fn()
             if self.publish_root:
-                path = f"{self.publish_root}/{name}"
-                df = publish_table(df, path)
-                self.published[name] = path
+                table = VersionedTable(self.spark, f"{self.publish_root}/{name}")
+                df = table.write(df)
+                self.published[name] = table.path()
             self._memo[name] = df
         return self._memo[name]
 
@@ -120,11 +120,12 @@ class Build:
         return self._get("population_census", lambda: model.population_census(
             self.clean_census(), self.species(), self.provinces(), self.organisations()))
 
-    def species_history(self):
+    def species_history(self, previous: DataFrame | None = None):
+        """The history after capturing the species table into ``previous`` (none: a new history)."""
         def make():
             cur = self.species().drop("amenaza_raw")
             assert_unique(cur, ["nombre_cientifico"], "species history capture")
-            return hist.scd2_capture(None, cur, "nombre_cientifico",
+            return hist.scd2_capture(previous, cur, "nombre_cientifico",
                                      model.TRACKED_SPECIES_COLUMNS, self.run_ts)
         return self._get("species_history", make)
 

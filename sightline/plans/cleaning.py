@@ -96,18 +96,16 @@ def clean_sightings(raw: DataFrame) -> DataFrame:
 def rejected_sightings(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, with the first rule it failed.
 
-    One window ranks the rows that pass the filters within their id; failing
-    rows and passing rows ranked below first are quarantined, so together
-    with ``clean_sightings`` every landed row is accounted for exactly once.
+    Rows that fail a filter, and passing rows ranked below first within their
+    id, are quarantined, so together with ``clean_sightings`` every landed row
+    is accounted for exactly once. Only passing rows are sorted.
     """
-    passes = sighting_passes()
-    ranked = rank_within(raw.withColumn("__ok", passes), ["id", "__ok"], sighting_order(), "__rn")
+    repeated = rank_within(raw.where(sighting_passes()), ["id"], sighting_order(), "__rn").where("__rn > 1")
     reason = None
     for name, fail in sighting_rule_failures():
         reason = F.when(fail, F.lit(name)) if reason is None else reason.when(fail, F.lit(name))
-    reason = reason.when(F.col("__rn") > 1, F.lit("duplicado"))
-    return (ranked.select("id", "ingested_at", reason.alias("motivo"))
-            .where(F.col("motivo").isNotNull()))
+    failed = raw.select("id", "ingested_at", reason.alias("motivo")).where(F.col("motivo").isNotNull())
+    return failed.unionByName(repeated.select("id", "ingested_at", F.lit("duplicado").alias("motivo")))
 
 
 def clean_areas(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ tables and returns the resulting DataFrame.
 Parameters of the published reports are module constants; the functions in
 ``cleaning``, ``model``, ``marts`` and ``reports`` take them as arguments for
 other uses.
+
+Jobs that publish or continue a table take ``store``, the folder that keeps it
+between runs: each run adds a version there and continues from the last one.
+Without it a run starts anew in a folder of its own.
 """
 
 from __future__ import annotations
@@ -11,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators.incremental import DuplicateKeyError
+from sightline.operators.incremental import DuplicateKeyError, VersionedTable
 from sightline.operators import history as hist
 from sightline.operators.quality import check_freshness, run_checks
 from sightline.plans import checks, cleaning, loads, reports, verification
 from sightline.plans import species_history as sh
 from sightline.plans.build import DEFAULT_RUN_TS, Build, table_inventory
 from sightline.session import new_work_dir
-from sightline.sources.io import publish_table, read_raw
+from sightline.sources.io import find_table, read_raw
 
 # Report parameters.
 LATEST_K = 100
@@ -29,11 +33,14 @@ FORECAST_YEAR = 2027
 FIRST_LOAD_CUTOFF = "2025-01-01 00:00:00"
 
 
-def _build(spark: SparkSession, root: str, publish: bool = False) -> Build:
-    kw = {"publish_root": new_work_dir(spark, "model")} if publish else {}
+def _build(spark: SparkSession, root: str, **kw) -> Build:
     return Build.from_folder(spark, root, **kw)
 
 
+def _kept(spark: SparkSession, name: str, store: str | None) -> VersionedTable:
+    return VersionedTable(spark, f"{store}/{name}" if store else new_work_dir(spark, name))
+
+
 def _table_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return getattr(_build(spark, root), name)()
@@ -63,11 +70,9 @@ population_census = _table_job("population_census")
 
 
 def _published(name: str):
-    """A table job that writes its result to the shared folder and reads it back."""
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        b = _build(spark, root)
-        df = getattr(b, name)()
-        return publish_table(df, new_work_dir(spark, name))
+    """A table job that writes its result as the current version and reads it back."""
+    def job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+        return _kept(spark, name, store).write(getattr(_build(spark, root), name)())
     job.__name__ = name
     job.__doc__ = f"Build and publish {name} (full replace) from the sources under ``root``."
     return job
@@ -84,22 +89,24 @@ fact_annual_census = _published("fact_annual_census")
 fact_diversity = _published("fact_diversity")
 
 
-def sightings(spark: SparkSession, root: str) -> DataFrame:
-    """Full-refresh load of the sightings table into a new versioned table."""
+def sightings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Full-refresh load of the sightings table, which later incremental loads continue."""
     b = _build(spark, root)
-    loader = loads.SightingsLoader(spark, new_work_dir(spark, "sightings"))
+    loader = loads.SightingsLoader(_kept(spark, "sightings", store))
     return loader.run(b.src["observaciones"], b.species(), full_refresh=True)
 
 
-def species_history(spark: SparkSession, root: str) -> DataFrame:
-    """First capture of the species table into an empty history, written to storage."""
-    return publish_table(_build(spark, root).species_history(), new_work_dir(spark, "species_history"))
+def species_history(spark: SparkSession, root: str, store: str | None = None,
+                    run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Capture the species table at ``run_ts`` into the stored history; the first capture starts it."""
+    table = _kept(spark, "species_history", store)
+    return table.write(_build(spark, root, run_ts=run_ts).species_history(table.current()))
 
 
-def rejected_sightings(spark: SparkSession, root: str) -> DataFrame:
+def rejected_sightings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Quarantine of every dropped sighting row, written to its own table."""
     raw = read_raw(spark, root, "observaciones")
-    return publish_table(cleaning.rejected_sightings(raw), new_work_dir(spark, "rejected_sightings"))
+    return _kept(spark, "rejected_sightings", store).write(cleaning.rejected_sightings(raw))
 
 
 def duplicate_sighting_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -121,10 +128,9 @@ def _replayed_history(spark: SparkSession, b: Build) -> DataFrame:
                                           b.src["estado_conservacion"], DEFAULT_RUN_TS))
 
 
-def species_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Species history rebuilt from every delivery, persisted to storage."""
-    b = _build(spark, root)
-    return publish_table(_replayed_history(spark, b), new_work_dir(spark, "species_history_replay"))
+def species_snapshot_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Species history rebuilt from every delivery; later captures continue it."""
+    return _kept(spark, "species_history", store).write(_replayed_history(spark, _build(spark, root)))
 
 
 def sighting_status_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +230,7 @@ def sighting_grid_density(spark: SparkSession, root: str) -> DataFrame:
 
 def season_band_counts(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
-    return reports.season_band_counts(b.fact_sightings(), b.dim_date(), b.species_described())
+    return reports.season_band_counts(b.fact_sightings(), b.species_described())
 
 
 def monthly_species_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -285,91 +291,92 @@ def _all_tables(b: Build) -> tuple[dict[str, DataFrame], set[str]]:
     return out, failed
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
+def quality_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """All declared checks over sources, seeds, model, history and marts.
 
     The model is published to the shared folder first, so the checks read
     stored tables rather than recomputing each one per check. Checks that need
     a table which repeated keys keep from being built are reported as skipped.
     """
-    b = _build(spark, root, publish=True)
+    b = _build(spark, root, publish_root=store or new_work_dir(spark, "model"))
     return run_checks(spark, _all_tables(b)[0], checks.ALL_CHECKS)
 
 
-def full_build(spark: SparkSession, root: str) -> DataFrame:
+def full_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load lookups, clean sources, build and publish every table, then check them.
 
     Returns the inventory of published tables with their row counts, plus
     one row summarising the checks.
     """
-    b = _build(spark, root, publish=True)
+    b = _build(spark, root, publish_root=store or new_work_dir(spark, "model"))
     tables, failed = _all_tables(b)
-    report = run_checks(spark, tables, checks.ALL_CHECKS)
-    report = publish_table(report, f"{b.publish_root}/quality_report")
+    stored = VersionedTable(spark, f"{b.publish_root}/quality_report")
+    report = stored.write(run_checks(spark, tables, checks.ALL_CHECKS))
     inv = table_inventory(spark, b, failed)
     summary = report.agg(F.count_if(F.col("estado") == "error").alias("filas")).select(
         F.lit("quality_report_errors").alias("tabla"), F.lit("checks").alias("capa"),
-        F.lit(f"{b.publish_root}/quality_report").alias("ruta"), "filas")
+        F.lit(stored.path()).alias("ruta"), "filas")
     return inv.unionByName(summary)
 
 
-def sightings_incremental_load(spark: SparkSession, root: str,
-                               cutoff: str = FIRST_LOAD_CUTOFF) -> DataFrame:
-    """A first full refresh over rows landed before ``cutoff``, then an
-    incremental run over all rows; returns the table after the second run."""
+def sightings_incremental_load(spark: SparkSession, root: str, cutoff: str = FIRST_LOAD_CUTOFF,
+                               store: str | None = None) -> DataFrame:
+    """Load the landed rows into the sightings table and return it.
+
+    Where no table is stored yet, a full refresh over the rows landed before
+    ``cutoff`` comes first.
+    """
     b = _build(spark, root)
     raw = b.src["observaciones"]
-    loader = loads.SightingsLoader(spark, new_work_dir(spark, "sightings_incremental"))
-    loader.run(raw.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp")), b.species(),
-               full_refresh=True)
+    loader = loads.SightingsLoader(_kept(spark, "sightings", store))
+    if loader.table.path() is None:
+        loader.run(raw.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp")), b.species(),
+                   full_refresh=True)
     return loader.run(raw, b.species())
 
 
-def sightings_monthly_replay(spark: SparkSession, root: str) -> DataFrame:
-    """The sightings table after replaying the load month by month over the landings."""
+def sightings_monthly_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The sightings table after replaying the load month by month; later loads continue it."""
     b = _build(spark, root)
     raw = b.src["observaciones"]
     first = raw.agg(F.min(F.year("ingested_at") * 12 + F.month("ingested_at")).alias("m"))
     raw = raw.crossJoin(F.broadcast(first))
     run = loads.month_run("ingested_at", F.col("m"))
-    out = loads.replay_loads(raw, b.species(), run)
-    return publish_table(out, new_work_dir(spark, "sightings_replay"))
+    return _kept(spark, "sightings", store).write(loads.replay_loads(raw, b.species(), run))
 
 
-def _landing(root: str) -> str:
-    import os
-    path = f"{root}/observaciones.parquet"
-    return path if ("://" in path or os.path.exists(path)) else f"{root}/observaciones"
+def _landing(spark: SparkSession, root: str) -> str:
+    return find_table(spark, root, "observaciones", "parquet")[0]
 
 
 def stream_sightings_upsert(spark: SparkSession, root: str, landing: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, store: str | None = None) -> DataFrame:
     """Drain the landed sightings as a stream into the sightings table."""
     from sightline.streaming import sightings as st
     b = _build(spark, root)
-    work = new_work_dir(spark, "stream_sightings")
-    return st.stream_sightings_upsert(spark, landing or _landing(root), f"{work}/state",
+    work = f"{store}/stream_sightings" if store else new_work_dir(spark, "stream_sightings")
+    return st.stream_sightings_upsert(spark, landing or _landing(spark, root), f"{work}/state",
                                       f"{work}/checkpoint", b.species(), b.provinces(),
                                       max_files_per_trigger)
 
 
 def stream_monitoring_counts(spark: SparkSession, root: str, landing: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, store: str | None = None) -> DataFrame:
     """Drain the landed sightings as a stream, maintaining monitoring counts."""
     from sightline.streaming import sightings as st
     b = _build(spark, root)
-    work = new_work_dir(spark, "stream_counts")
-    return st.stream_monitoring_counts(spark, landing or _landing(root), f"{work}/state",
+    work = f"{store}/stream_counts" if store else new_work_dir(spark, "stream_counts")
+    return st.stream_monitoring_counts(spark, landing or _landing(spark, root), f"{work}/state",
                                        f"{work}/checkpoint", b.species(), b.provinces(),
                                        b.protected_areas(), max_files_per_trigger)
 
 
 def stream_daily_counts_watermark(spark: SparkSession, root: str, landing: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, store: str | None = None) -> DataFrame:
     """Sightings per observation day from the stream, with a two-day lateness limit."""
     from sightline.streaming import sightings as st
-    work = new_work_dir(spark, "stream_daily")
-    return st.stream_daily_counts(spark, landing or _landing(root), f"{work}/state",
+    work = f"{store}/stream_daily" if store else new_work_dir(spark, "stream_daily")
+    return st.stream_daily_counts(spark, landing or _landing(spark, root), f"{work}/state",
                                   f"{work}/checkpoint", max_files_per_trigger=max_files_per_trigger)
 
 

@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.text import norm
 from sightline.operators.incremental import (
-    VersionedTable, assert_unique, incremental_filter, merge_upsert, schema_guard,
+    VersionedTable, assert_unique, has_unique, incremental_filter, merge_upsert, schema_guard,
 )
 from sightline.plans import cleaning, model
+from sightline.session import materialize
 
 # The watermark used when the target exists but holds no dated rows.
 EMPTY_TARGET_MARK = "2020-01-01"
@@ -37,10 +38,10 @@ def sightings_from_raw(raw: DataFrame, species: DataFrame) -> DataFrame:
 
 
 class SightingsLoader:
-    """Loads sightings into a versioned table under ``root``."""
+    """Loads sightings into a versioned table."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root)
+    def __init__(self, table: VersionedTable):
+        self.table = table
 
     def run(self, raw: DataFrame, species: DataFrame, full_refresh: bool = False) -> DataFrame:
         """One load; returns the new table version.
@@ -53,10 +54,12 @@ class SightingsLoader:
         rows = sightings_from_raw(raw, species)
         target = self.table.current()
         if full_refresh or target is None:
-            assert_unique(rows, KEY, "sightings full refresh")
+            # Cleaning leaves one row per id, which only a repeated species name can repeat again.
+            if not has_unique(species.select(norm("nombre_cientifico").alias("name")), ["name"]):
+                assert_unique(rows, KEY, "sightings full refresh")
             return self.table.write(rows)
         mark = F.lit(EMPTY_TARGET_MARK).cast("date")
-        batch = incremental_filter(rows, target, "fecha", LOOKBACK, mark)
+        batch = materialize(incremental_filter(rows, target, "fecha", LOOKBACK, mark))
         schema_guard(target, batch)
         assert_unique(batch, KEY, "sightings batch")
         return self.table.write(merge_upsert(target, batch, KEY))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions import dates
-from sightline.functions.keys import md5_text
 from sightline.operators import spatial, trends
 from sightline.operators.diversity import presence_indices
-from sightline.operators.joins import cached_broadcast, lookup_key, semi_join, sized_broadcast
+from sightline.operators.joins import stored_broadcast, lookup_key, semi_join, sized_broadcast
 from sightline.plans.model import NO_AREA_ID
 
 # National status codes counted as threatened.
@@ -145,7 +144,7 @@ def catalogued_sightings(clean: DataFrame, species_df: DataFrame, provinces_df:
     sp = species_df.select("id_especie", "nombre_cientifico")
     sp = sp.withColumn("__v", F.row_number().over(
         Window.partitionBy(norm("nombre_cientifico")).orderBy("id_especie", "nombre_cientifico")))
-    sp = cached_broadcast(sp.select(norm("nombre_cientifico").alias("__sk"), "id_especie", "__v")
+    sp = stored_broadcast(sp.select(norm("nombre_cientifico").alias("__sk"), "id_especie", "__v")
                           .where(F.col("__sk").isNotNull()))
     df = (clean.withColumn("__sk", norm("nombre_cientifico")).join(sp, "__sk", "inner").drop("__sk"))
     has_loc = F.col("latitud").isNotNull() & F.col("longitud").isNotNull()
@@ -272,7 +271,3 @@ def species_codes(species_df: DataFrame, statuses: DataFrame) -> DataFrame:
     out = lookup_key(species_df.select("id_especie", "id_estado_espana"), statuses,
                      "id_estado_espana", "id_estado", {"estado_espana": "codigo"})
     return out.select("id_especie", "estado_espana").distinct()
-
-
-def location_key(id_col: str = "id_avistamiento"):
-    return md5_text(id_col)

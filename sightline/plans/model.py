@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from sightline.functions.keys import md5_text, surrogate_key
 from sightline.functions.text import EN_DASH, clean_text
-from sightline.operators.joins import BROADCAST_MAX_ROWS, lookup_normalized, sized_broadcast
+from sightline.operators.joins import BROADCAST_MAX_ROWS, lookup_normalized
 
 # The unknown-area member added to the protected-area table.
 NO_AREA_ID = "NO_AREA"
@@ -208,17 +208,3 @@ def population_census(census_clean: DataFrame, species_df: DataFrame, provinces_
     df = lookup_normalized(df, orgs, "entidad_responsable", "nombre", {"id_entidad": "id_entidad"})
     return df.select("id_censo", "id_especie", "id_provincia", "id_entidad", "anio",
                      "n_individuos_estimados", "n_parejas_reproductoras")
-
-
-def census_links(census_clean: DataFrame, species_df: DataFrame, provinces_df: DataFrame,
-                 orgs: DataFrame) -> DataFrame:
-    """Cleaned census rows with their three resolved links (for miss reports)."""
-    df = lookup_normalized(census_clean, species_df.select("id_especie", "nombre_cientifico"),
-                           "nombre_cientifico", "nombre_cientifico", {"id_especie": "id_especie"})
-    df = lookup_normalized(df, provinces_df, "provincia", "nombre", {"id_provincia": "id_provincia"})
-    return lookup_normalized(df, orgs, "entidad_responsable", "nombre", {"id_entidad": "id_entidad"})
-
-
-def status_codes(statuses: DataFrame) -> DataFrame:
-    """Status id -> code, broadcast-ready."""
-    return sized_broadcast(statuses.select("id_estado", "codigo"))

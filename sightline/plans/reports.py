@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.functions.dates import season
 from sightline.functions.text import norm
 from sightline.operators import history as hist
 from sightline.operators.diversity import abundance_diversity as _abundance
@@ -69,14 +70,9 @@ def sighting_status_as_of(fact: DataFrame, history: DataFrame, statuses: DataFra
                        "endemismo")
     h = lookup_key(h, statuses, "id_estado_iucn", "id_estado", {"estado_iucn": "codigo"})
     h = lookup_key(h, statuses, "id_estado_espana", "id_estado", {"estado_espana": "codigo"})
-    h = sized_broadcast(h.select(F.col("id_especie").alias("__hk"), F.col("valid_from").alias("__vf"),
-                                 F.col("valid_to").alias("__vt"), "estado_iucn", "estado_espana",
-                                 "endemismo"))
-    f = fact.select("id_avistamiento", "fecha", "id_especie").withColumn("__t", F.to_timestamp("fecha"))
-    cond = ((f["id_especie"] == h["__hk"]) & (h["__vf"] <= f["__t"])
-            & (h["__vt"].isNull() | (f["__t"] < h["__vt"])))
-    return f.join(h, cond, "left").select("id_avistamiento", "fecha", "id_especie", "estado_iucn",
-                                          "estado_espana", "endemismo")
+    take = {c: c for c in ("estado_iucn", "estado_espana", "endemismo")}
+    return hist.scd2_as_of_join(fact.select("id_avistamiento", "fecha", "id_especie"), "id_especie",
+                                F.to_timestamp("fecha"), sized_broadcast(h), "id_especie", take)
 
 
 def sighting_regions(sightings: DataFrame, locations: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -216,15 +212,16 @@ def census_duplicate_ids(pop_census: DataFrame) -> DataFrame:
 def duplicate_sighting_ids(raw: DataFrame) -> DataFrame:
     """Ids landed more than once, with distinct-row counts and landing span.
 
-    Rows are first collapsed to distinct full rows (NULL equal to NULL, as
-    grouping does), so exact repeats are combined map-side.
+    Ids are counted first; only the full rows of repeated ones are compared
+    (NULL equal to NULL).
     """
-    rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__c"))
-    out = rows.groupBy("id").agg(F.sum("__c").cast("long").alias("n_filas"),
-                                 F.count(F.lit(1)).alias("n_distintas"),
-                                 F.min("ingested_at").alias("primera_llegada"),
-                                 F.max("ingested_at").alias("ultima_llegada"))
-    return out.where(F.col("n_filas") >= 2)
+    again = raw.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("id").alias("__id"))
+    rows = raw.join(again, F.col("id").eqNullSafe(F.col("__id")), "left_semi").groupBy(*raw.columns).agg(
+        F.count(F.lit(1)).alias("__c"))
+    return rows.groupBy("id").agg(F.sum("__c").cast("long").alias("n_filas"),
+                                  F.count(F.lit(1)).alias("n_distintas"),
+                                  F.min("ingested_at").alias("primera_llegada"),
+                                  F.max("ingested_at").alias("ultima_llegada"))
 
 
 def species_first_records(fact: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -260,8 +257,8 @@ def sighting_grid_density(fact: DataFrame, cells_per_degree: int = 10) -> DataFr
         F.count_if(F.col("dentro_area_protegida")).alias("n_dentro"))
 
 
-def season_band_counts(fact: DataFrame, dim_date: DataFrame, dim_species: DataFrame) -> DataFrame:
-    df = fact.join(sized_broadcast(dim_date.select("fecha", "estacion")), "fecha", "inner")
+def season_band_counts(fact: DataFrame, dim_species: DataFrame) -> DataFrame:
+    df = fact.where(F.col("fecha").isNotNull()).withColumn("estacion", season("fecha"))
     cls = dim_species.select("id_especie", "nombre_clase").distinct()
     df = df.join(sized_broadcast(cls), "id_especie", "left")
     return df.groupBy("estacion", "franja_horaria", "nombre_clase").agg(
@@ -271,9 +268,12 @@ def season_band_counts(fact: DataFrame, dim_date: DataFrame, dim_species: DataFr
 
 
 def monthly_species_counts(fact: DataFrame) -> DataFrame:
-    df = fact.where(F.col("fecha").isNotNull())
-    return df.groupBy("id_especie", F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).agg(
-        F.count(F.lit(1)).alias("n_avistamientos"),
+    # Counted per province and area first, so the distinct counts read few rows.
+    df = fact.where(F.col("fecha").isNotNull()).groupBy(
+        "id_especie", F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "id_provincia",
+        "id_area_protegida").agg(F.count(F.lit(1)).alias("n"))
+    return df.groupBy("id_especie", "anio", "mes").agg(
+        F.sum("n").alias("n_avistamientos"),
         F.count_distinct("id_provincia").alias("n_provincias"),
         F.count_distinct(F.when(F.col("id_area_protegida") != NO_AREA_ID, F.col("id_area_protegida")))
         .alias("n_areas"))

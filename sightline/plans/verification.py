@@ -4,7 +4,7 @@ A naive Bayes model over categorical sighting features, trained and applied
 with plain DataFrame operations: training is one grouped count over
 (feature, value) pairs (map-side combined, so a hot species costs one partial
 row per task), and scoring is one broadcast lookup per feature with no
-shuffle of the sightings.
+shuffle of the sightings. No sighting is scored by a model that learned from it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.operators.joins import sized_broadcast
 from sightline.session import materialize
 
 # Additive smoothing of the per-value counts.
@@ -59,21 +60,27 @@ def score(fact: DataFrame, model: DataFrame, log_odds: DataFrame) -> DataFrame:
     for i, (name, expr) in enumerate(feats.items()):
         side = model.where(F.col("f") == name).select(
             F.col("v").alias(f"__v{i}"), F.col("llr").alias(f"__l{i}"))
-        df = df.withColumn(f"__k{i}", expr).join(side, F.col(f"__k{i}") == F.col(f"__v{i}"), "left")
+        df = df.withColumn(f"__k{i}", expr).join(sized_broadcast(side), F.col(f"__k{i}") == F.col(f"__v{i}"), "left")
         total = total + F.coalesce(F.col(f"__l{i}"), F.lit(0.0))
     return df.withColumn("prob_verificacion", F.lit(1.0) / (F.lit(1.0) + F.exp(-total))).drop(
         "prior", *[c for c in df.columns if c.startswith("__")])
 
 
+def held_out_scores(fact: DataFrame) -> DataFrame:
+    """``fact`` with ``prob_verificacion``: each half of the sightings is scored by a model of the other half."""
+    half = F.pmod(F.xxhash64("id_avistamiento"), F.lit(2))
+    parts = []
+    for k in (0, 1):
+        model, log_odds = train(fact.where(half != k))
+        parts.append(score(fact.where(half == k), materialize(model), materialize(log_odds)))
+    return parts[0].unionByName(parts[1])
+
+
 def verification_scores(fact: DataFrame) -> DataFrame:
-    """Train on every catalogued sighting and score the unverified ones.
+    """How likely each unverified sighting is to be confirmed.
 
-    The fact rows and the fitted tables are materialised once, since both
-    training and scoring read them.
+    The fact rows are stored once, since both training and scoring read them.
     """
-    fact = materialize(fact)
-    model, log_odds = train(fact)
-    model, log_odds = materialize(model), materialize(log_odds)
-    todo = fact.where(~F.col("verificado"))
-    return score(todo, model, log_odds).select("id_avistamiento", "id_especie", "franja_horaria",
-                                               "dentro_area_protegida", "prob_verificacion")
+    scored = held_out_scores(materialize(fact)).where(~F.col("verificado"))
+    return scored.select("id_avistamiento", "id_especie", "franja_horaria", "dentro_area_protegida",
+                         "prob_verificacion")

@@ -1,14 +1,12 @@
 """Source scans, seed loads and table publishing.
 
 Raw tables arrive as text, exactly as delivered, so their schemas are declared
-here rather than inferred. Seeds are small typed lookups: they are read with
-their declared types and a malformed row stops the job.
+here rather than inferred. Seeds are small typed lookups. Both come as Parquet or
+CSV; a malformed row stops the job.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -86,11 +84,20 @@ SEED_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def _table_path(root: str, name: str, fmt: str) -> str:
-    for candidate in (f"{root}/{name}.{fmt}", f"{root}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
-            return candidate
-    return f"{root}/{name}.{fmt}"
+def find_table(spark: SparkSession, root: str, name: str, fmt: str | None) -> tuple[str, str]:
+    """Path and format of table ``name`` under ``root``.
+
+    A table is a file or folder ``name.parquet``, ``name.csv`` or plain
+    ``name`` (Parquet unless ``fmt`` says otherwise), looked for in this order.
+    """
+    formats = [fmt] if fmt else ["parquet", "csv"]
+    places = [(f"{root}/{name}.{f}", f) for f in formats] + [(f"{root}/{name}", formats[0])]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path, found in places:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(conf).exists(p):
+            return path, found
+    raise FileNotFoundError(f"no table {name} under {root}")
 
 
 def _check_types(df: DataFrame, schema: T.StructType, what: str) -> None:
@@ -107,46 +114,39 @@ def _check_types(df: DataFrame, schema: T.StructType, what: str) -> None:
 
 def source_scan(spark: SparkSession, path: str, schema: T.StructType,
                 fmt: str = "parquet") -> DataFrame:
-    """Read one raw source with its declared schema.
-
-    CSV deliveries are parsed with the schema (header row expected); Parquet
-    deliveries are checked against it so a retyped column fails loudly instead
-    of being coerced. Only the declared columns are selected, which lets the
-    scan prune everything else.
+    """Read one stored table with its declared schema.
+
+    CSV files need a header with the declared names; quotes inside quoted
+    values are doubled. A malformed CSV row stops the job, rather than turning
+    into NULLs that cleaning would drop unseen, so whole rows are parsed even
+    where few columns are used. Parquet files are checked against the schema, so
+    a retyped column fails loudly instead of being coerced. Only the declared
+    columns are selected, which lets the scan prune everything else.
     """
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True)
-                .option("mode", "PERMISSIVE").csv(path))
-    df = spark.read.format(fmt).load(path)
-    _check_types(df, schema, path)
-    return df.select(*[f.name for f in schema.fields])
-
-
-def seed_load(spark: SparkSession, path: str, schema: T.StructType,
-              fmt: str = "parquet") -> DataFrame:
-    """Load a typed lookup; a malformed row or a retyped column stops the job."""
-    if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True)
-                .option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path))
+        return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+                .option("mode", "FAILFAST").option("columnPruning", False).option("escape", '"').csv(path))
     df = spark.read.format(fmt).load(path)
     _check_types(df, schema, path)
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``name`` from folder ``root``."""
-    return source_scan(spark, _table_path(root, name, fmt), RAW_SCHEMAS[name], fmt)
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read raw table ``name`` from folder ``root``, in the format it is stored in."""
+    path, fmt = find_table(spark, root, name, fmt)
+    return source_scan(spark, path, RAW_SCHEMAS[name], fmt)
 
 
-def read_seed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read seed ``name`` from folder ``root``."""
-    return seed_load(spark, _table_path(root, name, fmt), SEED_SCHEMAS[name], fmt)
+def seed_load(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read the small typed lookup ``name`` from folder ``root``."""
+    path, fmt = find_table(spark, root, name, fmt)
+    return source_scan(spark, path, SEED_SCHEMAS[name], fmt)
 
 
-def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, root: str, fmt: str | None = None) -> dict[str, DataFrame]:
     """All raw tables and seeds under ``root``, keyed by name (lazy)."""
     out = {n: read_raw(spark, root, n, fmt) for n in RAW_SCHEMAS}
-    out.update({n: read_seed(spark, root, n, fmt) for n in SEED_SCHEMAS})
+    out.update({n: seed_load(spark, root, n, fmt) for n in SEED_SCHEMAS})
     return out
 
 
@@ -154,22 +154,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a relation by name without storing it."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def table_path(root: str, env: str, layer: str, schema: str, name: str) -> str:
-    """Location of a published table: one folder per environment, layer and schema."""
-    return f"{root.rstrip('/')}/{env}/{layer}/{schema}/{name}"
-
-
-def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  fmt: str = "parquet") -> DataFrame:
-    """Fully replace the table at ``path`` and return a reader over it.
-
-    Returning the re-read table cuts the lineage, so later steps start from
-    stored files rather than recomputing (and survive lost executors).
-    """
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
