@@ -12,27 +12,29 @@ NO_REFERENCE, UP, DOWN, STABLE = "sin_referencia", "alza", "baja", "estable"
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
-                   out: str = "prev", tie: list[str] | None = None) -> DataFrame:
+                   out: str = "prev", tie: list[str] | None = None, cut: int = 2) -> DataFrame:
     """The previous row's ``value`` within each key group, under ``order``.
 
-    ``order[0]`` is a coarse, low-cardinality period (a year). Rather than one
-    window over a whole group - which puts a hot group, such as all rows
-    whose keys failed to match, into a single task - the window runs per
-    (group, period) block. The first row of a block takes the last value of
+    ``order`` is a coarse period (a year) and a text, such as a hashed id.
+    Rather than one window over a whole group - which puts a hot group, such
+    as all rows whose keys failed to match, into a single task - the window
+    runs per block of one group, one period and one value of the text's first
+    ``cut`` characters, which follow the order of the text. The first row of a block takes the last value of
     the group's previous non-empty block, found from a small per-block
     aggregate. The result equals ``lag`` over the full group order. Rows
     equal on ``order`` are ordered by ``value`` and then ``tie`` (NULL first).
     """
-    period, rest = order[0], order[1:]
-    sort_cols = rest + [value] + list(tie or [])
-    block = keys + [period]
+    period, text = order
+    sort_cols = [text, value] + list(tie or [])
+    df = df.withColumn("__cut", F.substring(text, 1, cut))
+    block = keys + [period, "__cut"]
     w = Window.partitionBy(*block).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
     inner = (df.withColumn("__pos", F.row_number().over(w))
              .withColumn("__lag", F.lag(value).over(w)))
     order_struct = F.struct(*[F.col(c) for c in sort_cols])
     last = (df.groupBy(*block)
             .agg(F.max_by(F.col(value), order_struct).alias("__last")))
-    wb = Window.partitionBy(*keys).orderBy(F.col(period).asc_nulls_first())
+    wb = Window.partitionBy(*keys).orderBy(F.col(period).asc_nulls_first(), F.col("__cut").asc_nulls_first())
     last = last.withColumn("__prev_block", F.lag("__last").over(wb)).drop("__last")
     # Null-safe equality so NULL group keys meet their own block.
     side = sized_broadcast(last.select(*[F.col(c).alias(f"__b_{c}") for c in block], "__prev_block"))
@@ -43,7 +45,7 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     joined = inner.join(side, cond, "left")
     prev = F.when(F.col("__pos") == 1, F.col("__prev_block")).otherwise(F.col("__lag"))
     return (joined.withColumn(out, prev)
-            .drop("__pos", "__lag", "__prev_block", *[f"__b_{c}" for c in block]))
+            .drop("__pos", "__lag", "__prev_block", "__cut", *[f"__b_{c}" for c in block]))
 
 
 def period_change(cur, prev) -> Column:

@@ -28,12 +28,13 @@ def test_trend_example(spark):
 def test_block_lag_equals_plain_lag(spark):
     rng = random.Random(11)
     rows = [(rng.choice(["a", "b", None]), rng.choice([1, 2, None]), rng.randint(2018, 2026),
-             f"id{rng.randint(0, 30)}", rng.choice([None, float(rng.randint(0, 50))])) for _ in range(600)]
+             f"{rng.randint(0, 300)}", rng.choice([None, float(rng.randint(0, 50))])) for _ in range(600)]
     df = spark.createDataFrame(rows, "sp string, pr int, anio int, id string, n double")
-    got = trends.previous_value(df, ["sp", "pr"], ["anio", "id"], "n", out="prev")
     w = Window.partitionBy("sp", "pr").orderBy("anio", "id", F.col("n").asc_nulls_first())
     want = df.withColumn("prev", F.lag("n").over(w))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for cut in (0, 1, 2):
+        got = trends.previous_value(df, ["sp", "pr"], ["anio", "id"], "n", cut=cut)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_half_away_from_zero_on_the_decimal(spark):
