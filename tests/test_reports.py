@@ -3,6 +3,7 @@ and plan shape (no Python in the data path, filters pushed to the scan)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.plans import cleaning, jobs, reports, verification
 from sightline.plans.build import Build
+from sightline.plans.model import NO_AREA_ID
 from sightline.sources.io import load_tables
 
 
@@ -109,3 +111,35 @@ def test_small_groups_are_counted_exactly(spark):
     """2,000 made-up regions of 20 species each."""
     triples = spark.range(40_000).selectExpr("string(id % 2000) id_ccaa", "2024 anio", "md5(string(id)) id_especie")
     assert reports.approx_species_richness(triples).where("n_especies_aprox <> 20").count() == 0
+
+
+def test_reports_on_hand_worked_sightings(spark):
+    """Made-up sightings of two species; the expected rows are worked out by hand."""
+    d = dt.date
+    fact = spark.createDataFrame([
+        (1, "a", d(2024, 1, 5), "10:00:00", 1, "P", "Dia", True, True, False, True, True),
+        (2, "a", d(2024, 1, 5), None, 1, NO_AREA_ID, "Noche", False, False, False, False, False),
+        (3, "a", d(2024, 1, 9), "09:00:00", 2, "P", "Dia", True, True, False, True, False),
+        (4, "a", d(2024, 4, 1), "09:00:00", None, NO_AREA_ID, "Dia", False, False, False, False, True),
+        (5, "b", d(2023, 12, 31), "08:00:00", 2, "Q", "Dia", True, False, True, False, True),
+        (6, "b", None, None, 2, "Q", "Noche", True, False, True, False, True)],
+        "id_avistamiento long, id_especie string, fecha date, hora_utc string, id_provincia int, id_area_protegida string, "
+        "franja_horaria string, dentro_area_protegida boolean, es_parque_nacional boolean, es_zepa boolean, es_lic boolean, "
+        "verificado boolean")
+    provinces = spark.createDataFrame([(1, "x"), (2, "y")], "id_provincia int, id_ccaa string")
+    species = spark.createDataFrame([("a", "Aves"), ("b", "Mammalia")], "id_especie string, nombre_clase string")
+
+    def rows(df):
+        return {tuple(r) for r in df.collect()}
+
+    assert rows(reports.monthly_species_counts(fact)) == {("a", 2024, 1, 3, 2, 1), ("a", 2024, 4, 1, 0, 0), ("b", 2023, 12, 1, 1, 1)}
+    assert rows(reports.season_band_counts(fact, species)) == {
+        ("Invierno", "Dia", "Aves", 2, 1, 1), ("Invierno", "Noche", "Aves", 1, 1, 0), ("Primavera", "Dia", "Aves", 1, 1, 1),
+        ("Invierno", "Dia", "Mammalia", 1, 1, 1)}
+    assert rows(reports.species_protection_share(fact)) == {("a", 4, 2, 2, 0, 2, 50.0), ("b", 2, 2, 0, 2, 0, 100.0)}
+    assert rows(reports.species_first_records(fact, provinces)) == {
+        ("x", "a", d(2024, 1, 5), 2024, 1, 2), ("y", "a", d(2024, 1, 9), 2024, 3, 1), ("y", "b", d(2023, 12, 31), 2023, 5, 1)}
+    assert [r["id_avistamiento"] for r in reports.latest_sightings(fact, 4).orderBy("posicion").collect()] == [4, 3, 1, 2]
+    assert rows(reports.area_sighting_summary(fact)) == {
+        ("P", 2024, 2, 1, 1, d(2024, 1, 5), d(2024, 1, 9)), (NO_AREA_ID, 2024, 2, 1, 1, d(2024, 1, 5), d(2024, 4, 1)),
+        ("Q", 2023, 1, 1, 1, d(2023, 12, 31), d(2023, 12, 31)), ("Q", None, 1, 1, 1, None, None)}
