@@ -29,7 +29,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occurred before; those with nothing left go."""
     left = line_dedup.drop_repeated_lines(docs)
-    return left.where("deleted_lines = 0 or trim(text) <> ''").select(docs.columns)
+    return left.where(r"deleted_lines = 0 or text rlike r'\S'").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

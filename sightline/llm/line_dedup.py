@@ -1,23 +1,26 @@
 """Removal of passages that already occurred in an earlier document or line.
 
 Winnowing finds the repeats: a window is the shortest run of lines, from a given
-line on, that holds ``min_words`` words, and its smallest line hash is its
-fingerprint. Equal passages have equal windows and so share fingerprints. Where
-a fingerprint occurs again, the match grows line by line in both directions for
-as long as the windows around it have occurred before, and the later copy of the
-whole run is deleted. Only SQL functions are used.
+line on or up to a given line, that holds ``min_words`` words, and its smallest
+line hash is its fingerprint. Equal passages have equal windows and so share
+fingerprints. Where a fingerprint occurs again, the match grows line by line in
+both directions for as long as the windows around it have occurred before, and
+the later copy of the whole run is deleted. The windows that begin at its lines
+may leave out its last lines, which those that end there hold. Only SQL
+functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.storage import stored
 
 
 def _line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """One row per window: its document, first and last line, fingerprint and content hash."""
+    """One row per window: its document, first and last line, the line with words before it (or -1), fingerprint and
+    content hash."""
     lines = F.filter(F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(
         i.alias("line"), F.xxhash64(F.trim(x)).alias("hash"),
         F.regexp_count(x, F.lit(r"\S+")).cast("long").alias("words"))), lambda x: x["words"] > 0)
@@ -26,13 +29,24 @@ def _line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) -
                .groupBy("doc", "version").agg(F.first("lines").alias("lines")))
     rows = per_doc.select("doc", "version", F.explode("lines").alias("at")).select("doc", "version", "at.*")
     own = Window.partitionBy("doc", "version")
-    so_far = own.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    window = own.orderBy("before").rangeBetween(0, min_words - 1)
-    return (rows.withColumn("before", F.sum("words").over(so_far) - F.col("words"))
-            .select("doc", "version", "line", F.max("line").over(window).alias("last"),
-                    F.sum("words").over(window).alias("words"), F.min("hash").over(window).alias("fingerprint"),
-                    F.xxhash64(F.collect_list("hash").over(window)).alias("content"))
-            .where(F.col("words") >= min_words).drop("words"))
+    in_order = own.orderBy("line")
+    upto = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    def held(window) -> Column:
+        return F.struct(F.min("line").over(window).alias("line"), F.max("line").over(window).alias("last"),
+                        F.min("previous").over(window).alias("previous"), F.sum("words").over(window).alias("words"),
+                        F.min("hash").over(window).alias("fingerprint"),
+                        F.xxhash64(F.collect_list("hash").over(window)).alias("content"))
+
+    onward = held(own.orderBy("before").rangeBetween(0, min_words - 1))
+    back = held(own.orderBy("upto").rangeBetween(1 - min_words, 0))
+    both = (rows.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("words"))
+            .withColumn("previous", F.coalesce(F.lag("line").over(in_order), F.lit(-1)))
+            .select("doc", "version", F.col("words").alias("own"), onward.alias("onward"), back.alias("back")))
+    # A window that is short of words without its last line also runs onward from its first line, and is there already.
+    fresh = F.col("back.words") - F.col("own") >= min_words
+    return (both.select("doc", "version", F.explode(F.when(fresh, F.array("onward", "back")).otherwise(F.array("onward"))).alias("at"))
+            .select("doc", "version", "at.*").where(F.col("words") >= min_words).drop("words"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -47,10 +61,10 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
 
     candidates = windows.join(met_again(windows, "fingerprint").select("fingerprint"), "fingerprint")
     copies = (candidates.join(met_again(candidates, "content"), "content").where(place > F.col("origin"))
-              .select("doc", "version", "line", "last"))
+              .select("doc", "version", "line", "last", "previous"))
     earlier = Window.partitionBy("doc", "version").orderBy("line")
     reach = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(F.col("line") <= reach + 1, 0).otherwise(1)
+    begins = F.when(F.col("previous") <= reach, 0).otherwise(1)
     return (copies.withColumn("begins", begins).withColumn("run", F.sum("begins").over(earlier))
             .groupBy("doc", "version", "run").agg(F.struct(F.min("line").alias("first"), F.max("last").alias("last")).alias("at"))
             .groupBy("doc", "version").agg(F.sort_array(F.collect_list("at")).alias("runs")))
@@ -61,7 +75,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc
     """``docs`` without the passages of ``min_words`` words or more that occurred before.
 
     A passage is a run of whole lines; lines are equal if they are after
-    trimming, and blank lines do not count. The first occurrence, by id and
+    trimming, and blank lines do not count; those between deleted lines go with
+    them. The first occurrence, by id and
     line, stays. ``deleted_lines`` counts what a row lost. Rows with a null text
     or id stay as they are. Rows that repeat both id and text count as one
     document and get the same result. A document may end up empty.

@@ -79,6 +79,9 @@ def test_line_dedup_equals_plain_search(spark):
     texts = [(i, "\n".join(rng.choices(pool[:10] if i % 2 else pool, k=rng.randint(1, 25)))) for i in range(60)]
     passage = "\n".join(pool[20:28])
     texts += [(100, "a start\n" + passage), (101, passage + "\nan end"), (102, "x\n" + passage + "\n\ny")]
+    # The last line of the copy is reached by no run of 20 words that begins inside the copy and ends early.
+    long, short = " ".join(f"u{i}" for i in range(24)), " ".join(f"v{i}" for i in range(16))
+    texts += [(200, f"{long}\n{short}"), (201, f"before\n{long}\n\n{short}\nafter")]
     seen, want = set(), {}
     for i, text in sorted(texts):
         lines, gone = text.split("\n"), set()
@@ -89,11 +92,12 @@ def test_line_dedup_equals_plain_search(spark):
                     run = tuple(lines[k].strip() for k in full[s:e + 1])
                     gone |= set(range(full[s], full[e] + 1)) if run in seen else set()
                     seen.add(run)
-                    break
+        gone |= {k for k, x in enumerate(lines) if not x.strip() and max((n for n in full if n < k), default=-1) in gone
+                 and min((n for n in full if n > k), default=-1) in gone}
         want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs, min_words=20).collect()}
-    assert got == want and got[101] == "an end"
+    assert got == want and got[101] == "an end" and got[201] == "before\nafter"
     odd = line_dedup.drop_repeated_lines(spark.createDataFrame(ODD, DOCS))
     assert odd.count() == len(ODD) and odd.where("deleted_lines > 0").isEmpty()
 
