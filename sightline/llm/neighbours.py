@@ -1,10 +1,13 @@
 """Approximate nearest neighbours by inner product, with cross-polytope hashing.
 
 Each table turns unit vectors by a fast pseudo-random rotation (sign flips and
-Hadamard transforms) and files them under the nearest signed axis. A query looks
+Hadamard transforms) and files them under the nearest signed axis. Wide vectors
+use the first axes only, so that the share of the axes that a query looks into,
+and with it the share of neighbours found, holds for any width. A query looks
 into the few axes nearest to it in every table; the vectors found there are
 ranked by their exact inner product. Vectors are filed apart by the order of
-magnitude of their length, so that within a bucket the angle decides.
+magnitude of their length, so that within a bucket the angle decides. The few
+longest vectors can be near at any angle, and every query is compared with them.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.storage import stored
@@ -21,6 +24,10 @@ from sightline.llm.workers import map_batches
 
 # Rows of a bucket that one task compares with the queries that look into it.
 BLOCK_ROWS = 20_000
+# Axes of a table, without their signs.
+AXES = 32
+# Orders of magnitude that together hold at most this share of the rows, from the longest down, are searched in full.
+LONGEST_SHARE = 0.25
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -34,13 +41,13 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 
 def axis_nearness(x: np.ndarray, table: int, seed: int = 11) -> np.ndarray:
-    """Inner product of each turned row with all signed axes: first the positive ones, then the negative."""
+    """Inner product of each turned row with the signed axes of a table: first the positive ones, then the negative."""
     width = 1 << max(1, x.shape[1] - 1).bit_length()
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     rng = np.random.default_rng([seed, table])
     for _ in range(3):
         x = hadamard(x * rng.choice([-1.0, 1.0], width))
-    return np.concatenate([x, -x], 1)
+    return np.concatenate([x[:, :AXES], -x[:, :AXES]], 1)
 
 
 def _filed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
@@ -92,7 +99,7 @@ def _nearest_in_bucket(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, probes: int = 12,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 12, probes: int = 12,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``.
 
@@ -103,12 +110,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8
     More ``tables`` or ``probes`` find more of the true neighbours.
     """
     base = stored(_filed(usable_vectors(vectors, id_col, vector_col), tables, 1), "buckets")
+    lengths = base.where("table = 0").groupBy("size").count()
+    # One row per order of magnitude.
+    longest = (F.sum("count").over(Window.orderBy(F.desc("size")))
+               <= LONGEST_SHARE * F.sum("count").over(Window.partitionBy())).alias("longest")
+    base = (base.join(F.broadcast(lengths.select("size", longest)), "size").where("table = 0 or not longest")
+            .withColumn("axis", F.when(F.col("longest"), -1).otherwise(F.col("axis"))).drop("longest"))
     keys = ["size", "table", "axis"]
     # One row per bucket in use: at most tables x axes x orders of magnitude.
     blocks = base.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     placed = (base.join(F.broadcast(blocks), keys)
               .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
-    probing = _filed(usable_vectors(queries, id_col, vector_col), tables, probes).drop("size")
+    asked = usable_vectors(queries, id_col, vector_col)
+    probing = _filed(asked, tables, probes).drop("size").union(
+        asked.select(F.lit(0).alias("table"), F.lit(-1).alias("axis"), "id", "vector"))
     probing = (probing.join(F.broadcast(blocks), ["table", "axis"])
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     keys = [*keys, "block"]

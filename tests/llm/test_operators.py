@@ -179,6 +179,18 @@ def test_nearest_neighbours_find_nine_in_ten(spark):
     assert neighbours.nearest(rows.limit(0), rows).isEmpty()
 
 
+@pytest.mark.parametrize("width, spread", [(64, 0), (768, 0), (64, 1)])
+def test_neighbours_of_wide_and_mixed_vectors(spark, width, spread):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(500, width)) * np.exp(spread * rng.normal(size=(500, 1)))
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(rows, rows.where("vec_id % 20 = 0")).collect()}
+    exact = x @ x.T
+    np.fill_diagonal(exact, -np.inf)
+    best = {(q, int(i)) for q in range(0, 500, 20) for i in np.argsort(-exact[q])[:20]}
+    assert len(got & best) >= 0.9 * len(best)
+
+
 def test_vector_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(8)
     x = np.repeat(rng.normal(size=(60, 8)), 5, 0) + rng.normal(size=(300, 8)) * np.repeat(rng.choice([0, 0.02, 0.1], 60), 5)[:, None]
