@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.license_texts import LICENSES
+from sightline.llm.license_texts import known_licenses
 
 # Spellings that mean the same in a licence, in canonical form: each left one is read as the right one.
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
@@ -50,7 +50,7 @@ def find_licenses(docs: DataFrame, licenses: DataFrame | None = None, id_col: st
     text)``; without it the built-in list is used.
     """
     spark = docs.sparkSession
-    known = known_digests(spark.createDataFrame(LICENSES, "license_id string, text string") if licenses is None else licenses)
+    known = known_digests(spark.createDataFrame(known_licenses(), "license_id string, text string") if licenses is None else licenses)
     found = known.limit(MOST_LICENSES + 1).collect()
     if len(found) > MOST_LICENSES:
         raise ValueError(f"more than {MOST_LICENSES} known licences")

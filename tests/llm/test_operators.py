@@ -215,3 +215,14 @@ def test_licenses_in_any_spelling(spark):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (["MIT"], True), 2: ([], False), 3: (["CC-BY-NC-4.0"], False), 4: (["MIT"], True), 5: ([], False),
                    6: ([], False), None: ([], False)}
+
+
+def test_whole_license_texts(spark):
+    from sightline.llm.license_texts import known_licenses
+    known = dict(known_licenses())
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only",
+             "LGPL-3.0-only", "MPL-2.0"]
+    assert all(len(known[name]) > 1000 for name in names)
+    docs = spark.createDataFrame([(name, known[name].upper().replace("\n", " \n\n")) for name in names], "doc_id string, text string")
+    got = {r["doc_id"]: (r["licenses"], r["whole_text"]) for r in licenses.find_licenses(docs).collect()}
+    assert {name: got[name] for name in names if name in got[name][0] and got[name][1]} == got and len(got) == len(names)
