@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.llm import language, line_dedup, packing, quality, simhash
 from sightline.llm.storage import stored
@@ -33,9 +34,15 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, and of rows that share it the first.
+
+    A document without an id stays only if its group has no other.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=2, id_col="__row").select("__row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(F.min_by("__row", order).alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

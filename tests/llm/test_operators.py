@@ -226,3 +226,12 @@ def test_whole_license_texts(spark):
     docs = spark.createDataFrame([(name, known[name].upper().replace("\n", " \n\n")) for name in names], "doc_id string, text string")
     got = {r["doc_id"]: (r["licenses"], r["whole_text"]) for r in licenses.find_licenses(docs).collect()}
     assert {name: got[name] for name in names if name in got[name][0] and got[name][1]} == got and len(got) == len(names)
+
+
+def test_one_document_of_each_group_stays(spark):
+    from corpus_pipeline import distinct_documents
+    # Made-up texts; ids are missing or repeated on purpose.
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, three), (None, three), (9, three), (7, four)]
+    left = distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in left) == [(one, None), (two, None), (three, 7), (four, 7)]
