@@ -108,9 +108,9 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     """SentencePiece ids of every document, counted and checked, and whether they decode to its text."""
     model = _tokenizer("piece_bpe_32k.model", tokenizers)
     docs = _table(spark, folder, "documents")
-    decoded = sentencepieces.decode(sentencepieces.encode(docs, model), model, text_col="decoded")
-    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
-    checked = _with_checksum(decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                                            F.xxhash64("decoded").alias("decoded_hash"), "ids"))
-    return checked.join(texts, "doc_id").select("doc_id", "n_tokens", "ids_crc32",
-                                                (F.col("hash") == F.col("decoded_hash")).alias("restored"))
+    # The hash of its text goes along with each id, which may be null or repeated.
+    named = docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")).alias("of"), "text")
+    decoded = sentencepieces.decode(sentencepieces.encode(named, model, id_col="of"), model, text_col="decoded")
+    return _with_checksum(decoded.select(
+        "of.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+        (F.col("of.hash") == F.xxhash64("decoded")).alias("restored"))).select("doc_id", "n_tokens", "ids_crc32", "restored")

@@ -235,3 +235,12 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(None, one), (None, two), (None, two), (7, three), (7, three), (None, three), (9, three), (7, four)]
     left = distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r["text"], r["doc_id"]) for r in left) == [(one, None), (two, None), (three, 7), (four, 7)]
+
+
+def test_piece_round_trip_keeps_every_row(spark, tmp_path):
+    from sightline.llm import queries
+    folder = os.path.dirname(tokenizer("piece_bpe_32k.model"))
+    rows = [(1, "One text."), (1, "Another text."), (None, "No id."), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.piece_round_trip(spark, str(tmp_path), folder).collect()
+    assert sorted(str(r["doc_id"]) for r in got) == ["1", "1", "2", "None"] and all(r["restored"] for r in got)
