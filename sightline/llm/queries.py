@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm import language, licenses, line_dedup, neighbours, packing, quality, sentencepieces, simhash, token_files, vector_dedup
+from sightline.llm import (
+    hard_negatives, language, lexical_search, licenses, line_dedup, neighbours, packing, quality, sentencepieces, sharding,
+    simhash, token_files, vector_dedup,
+)
 from sightline.llm.storage import new_path
 from sightline.llm.workers import map_batches
 
@@ -114,3 +117,26 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     return _with_checksum(decoded.select(
         "of.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
         (F.col("of.hash") == F.xxhash64("decoded")).alias("restored"))).select("doc_id", "n_tokens", "ids_crc32", "restored")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    index = lexical_search.build_index(_table(spark, folder, "documents"))
+    return lexical_search.search(index, _table(spark, folder, "benchmark"), k=50)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, in 256ths; a seventh of the labels is shifted first, so that labels disagree."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select(
+        "vec_id", label.alias("label"), hard_negatives.whole_numbers(F.col("embedding"), 256).alias("embedding"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document, with its size and checksum; the numbers of rows are balanced."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(rows, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
