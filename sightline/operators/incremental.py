@@ -1,17 +1,10 @@
-"""Incremental loads: watermark, schema guard and keyed upsert.
-
-Tables are versioned folders: a load reads version k and writes version k+1
-to a new folder, so no job overwrites the files it is reading and a failed
-load leaves the previous version intact.
-"""
+"""Incremental loads: watermark, schema guard and keyed upsert."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -81,73 +74,3 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     from sightline.operators.joins import sized_broadcast
     kept = target.join(sized_broadcast(batch.select(*keys)), keys, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
-
-
-class VersionedTable:
-    """A table stored as numbered version folders under one root.
-
-    ``write`` always creates a new folder, which becomes the current version
-    once it is complete, so readers of the previous version are never disturbed.
-    Old versions stay until the owner of the storage removes them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _local(self) -> str | None:
-        r = self.root[len("file:"):] if self.root.startswith("file:") else self.root
-        return None if "://" in r else r
-
-    def versions(self) -> list[int]:
-        local = self._local()
-        if local is not None:
-            if not os.path.isdir(local):
-                return []
-            names = os.listdir(local)
-        else:
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            path = jvm.org.apache.hadoop.fs.Path(self.root)
-            fs = path.getFileSystem(conf)
-            if not fs.exists(path):
-                return []
-            names = [s.getPath().getName() for s in fs.listStatus(path)]
-        out = []
-        for n in names:
-            m = re.fullmatch(r"v(\d+)", n)
-            if m and self._committed(int(m.group(1))):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def _committed(self, v: int) -> bool:
-        local = self._local()
-        marker = f"{self.root}/v{v}/_SUCCESS"
-        if local is not None:
-            return os.path.exists(f"{local}/v{v}/_SUCCESS")
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(marker)
-        return p.getFileSystem(conf).exists(p)
-
-    def path(self, before: int | None = None) -> str | None:
-        """Folder of the latest complete version, or of the latest one below ``before``."""
-        v = [x for x in self.versions() if before is None or x < before]
-        return f"{self.root}/v{v[-1]}" if v else None
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """The latest complete version, or the latest one below ``before``."""
-        path = self.path(before)
-        return self.spark.read.parquet(path) if path else None
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v{version}")
-
-    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``df`` as a new version (or as the given version number)."""
-        if version is None:
-            v = self.versions()
-            version = (v[-1] + 1) if v else 1
-        path = f"{self.root}/v{version}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)

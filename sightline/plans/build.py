@@ -2,53 +2,73 @@
 
 ``Build`` wires the cleaning, normalised and mart functions together from a
 set of source DataFrames. Each table is built once per ``Build``; with a
-``publish_root`` every table is written there on first use and read back, so
-downstream tables start from stored files.
+``change`` of a store every table is written there on first use and read back, so
+downstream tables start from stored files. Sightings and species history then
+continue what the store holds, and the facts follow the stored sightings.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.text import norm
 from sightline.operators import history as hist
-from sightline.operators.incremental import VersionedTable, assert_unique
-from sightline.plans import cleaning, marts, model
+from sightline.operators.incremental import DuplicateKeyError, assert_unique
+from sightline.operators.table_store import Change
+from sightline.plans import cleaning, loads, marts, model
 from sightline.sources.io import load_tables
 
 # Default clocks: the census as-of date and the history capture time.
 DEFAULT_AS_OF = "2026-12-31"
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
+# Tables that are written at the same time; most are small and leave a cluster idle.
+TABLES_AT_ONCE = 6
 
 
 class Build:
     def __init__(self, spark: SparkSession, sources: dict[str, DataFrame],
                  as_of: str = DEFAULT_AS_OF, run_ts: str = DEFAULT_RUN_TS,
-                 publish_root: str | None = None):
+                 change: Change | None = None):
         self.spark = spark
         self.src = sources
         self.as_of = as_of
         self.run_ts = run_ts
-        self.publish_root = publish_root
+        self.change = change
+        # Whether stored sightings are continued; they may lack late rows that the sources have.
+        self.continues = change is not None and loads.TABLE in change.now.tables
         self._memo: dict[str, DataFrame] = {}
-        self.published: dict[str, str] = {}
+        self._locks: dict[str, RLock] = defaultdict(RLock)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **kw) -> "Build":
         return cls(spark, load_tables(spark, root), **kw)
 
     def _get(self, name: str, fn: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._memo:
-            df = fn()
-            if self.publish_root:
-                table = VersionedTable(self.spark, f"{self.publish_root}/{name}")
-                df = table.write(df)
-                self.published[name] = table.path()
-            self._memo[name] = df
-        return self._memo[name]
+        with self._locks[name]:  # a table that another thread is building is waited for
+            if name not in self._memo:
+                df = fn()
+                stored = self.change is not None and name in PUBLISHED and name != loads.TABLE
+                self._memo[name] = self.change.put(name, df) if stored else df
+            return self._memo[name]
+
+    def all_tables(self) -> tuple[dict[str, DataFrame], set[str]]:
+        """Every table that can be built, and the names of those that repeated keys keep from being built."""
+        def make(name: str) -> DataFrame | None:
+            try:
+                return getattr(self, name)()
+            except DuplicateKeyError:
+                return None
+
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            made = dict(zip(PUBLISHED, pool.map(make, PUBLISHED)))
+        return {k: v for k, v in made.items() if v is not None}, {k for k, v in made.items() if v is None}
 
     # Silver: cleaning
     def clean_sightings(self):
@@ -112,8 +132,8 @@ class Build:
 
     def sightings(self):
         def make():
-            df = model.sightings(self.clean_sightings(), self.species())
-            return df
+            rows = model.sightings(self.clean_sightings(), self.species())
+            return loads.load_sightings(self.change, rows, self.species()) if self.change else rows
         return self._get("sightings", make)
 
     def population_census(self):
@@ -121,11 +141,12 @@ class Build:
             self.clean_census(), self.species(), self.provinces(), self.organisations()))
 
     def species_history(self, previous: DataFrame | None = None):
-        """The history after capturing the species table into ``previous`` (none: a new history)."""
+        """The history after capturing the species table into ``previous``, or into the stored one (none: a new history)."""
         def make():
+            before = self.change.read("species_history") if self.change else previous
             cur = self.species().drop("amenaza_raw")
             assert_unique(cur, ["nombre_cientifico"], "species history capture")
-            return hist.scd2_capture(previous, cur, "nombre_cientifico",
+            return hist.scd2_capture(before, cur, "nombre_cientifico",
                                      model.TRACKED_SPECIES_COLUMNS, self.run_ts)
         return self._get("species_history", make)
 
@@ -154,6 +175,8 @@ class Build:
 
     def fact_sightings(self):
         def make():
+            if self.continues:
+                return marts.fact_sightings(self.sightings(), self.locations(), self.protected_areas())
             # A name that matches two species would repeat the fact's key; the small species table tells.
             assert_unique(self.species().select(norm("nombre_cientifico").alias("nombre_cientifico")),
                           ["nombre_cientifico"], "species names of the sightings fact")
@@ -170,6 +193,9 @@ class Build:
             self.clean_sightings(), self.species(), self.provinces()))
 
     def presence_triples(self):
+        if self.continues:
+            return self._get("presence_triples", lambda: marts.presence_triples(
+                self.sightings(), self.locations(), self.population_census(), self.provinces()))
         return self._get("presence_triples", lambda: marts.presence_triples_from_clean(
             self.catalogued_sightings(), self.population_census(), self.provinces()))
 
@@ -196,25 +222,15 @@ SILVER_TABLES = ["clean_sightings", "clean_areas", "clean_catalog", "clean_censu
                  "species_history"]
 GOLD_TABLES = ["dim_region", "dim_place", "dim_date", "dim_protected_area", "dim_species",
                "dim_census_species", "fact_sightings", "fact_annual_census", "fact_diversity"]
+PUBLISHED = SILVER_TABLES + GOLD_TABLES
 
 
-def table_inventory(spark: SparkSession, build: Build, failed: set[str] = frozenset()) -> DataFrame:
-    """(tabla, capa, ruta, filas) for every published table, as one lazy union.
+def table_inventory(spark: SparkSession, tables: dict[str, DataFrame], folders: dict[str, str]) -> DataFrame:
+    """(tabla, capa, ruta, filas) for every table of the model.
 
-    Tables in ``failed`` could not be built and have neither path nor count.
+    Tables missing from ``tables`` could not be built and have neither path nor count.
     """
-    parts = []
-    for name in SILVER_TABLES + GOLD_TABLES:
-        layer = "silver" if name in SILVER_TABLES else "gold"
-        if name in failed:
-            parts.append(spark.range(1).select(F.lit(name).alias("tabla"), F.lit(layer).alias("capa"), F.lit(None).cast(
-                "string").alias("ruta"), F.lit(None).cast("long").alias("filas")))
-            continue
-        df = getattr(build, name)()
-        parts.append(df.agg(F.count(F.lit(1)).alias("filas")).select(
-            F.lit(name).alias("tabla"), F.lit(layer).alias("capa"),
-            F.lit(build.published.get(name)).alias("ruta"), "filas"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = [df.agg(F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas")) for name, df in tables.items()]
+    known = spark.createDataFrame([(n, "silver" if n in SILVER_TABLES else "gold", folders.get(n)) for n in PUBLISHED],
+                                  "tabla string, capa string, ruta string")
+    return known.join(reduce(DataFrame.unionByName, counts), "tabla", "left").select("tabla", "capa", "ruta", "filas")

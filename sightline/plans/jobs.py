@@ -5,8 +5,8 @@ Parameters of the published reports are module constants; the functions in
 ``cleaning``, ``model``, ``marts`` and ``reports`` take them as arguments for
 other uses.
 
-Jobs that publish or continue a table take ``store``, the folder that keeps it
-between runs: each run adds a version there and continues from the last one.
+Jobs that publish or continue a table take ``store``, the folder that keeps all
+tables between runs: each run adds a version there and continues from the last one.
 Without it a run starts anew in a folder of its own.
 """
 
@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators.incremental import DuplicateKeyError, VersionedTable
 from sightline.operators import history as hist
+from sightline.operators.incremental import DuplicateKeyError, schema_guard
 from sightline.operators.quality import check_freshness, run_checks
+from sightline.operators.table_store import TableStore
 from sightline.plans import checks, cleaning, loads, reports, verification
 from sightline.plans import species_history as sh
 from sightline.plans.build import DEFAULT_RUN_TS, Build, table_inventory
@@ -37,8 +38,8 @@ def _build(spark: SparkSession, root: str, **kw) -> Build:
     return Build.from_folder(spark, root, **kw)
 
 
-def _kept(spark: SparkSession, name: str, store: str | None) -> VersionedTable:
-    return VersionedTable(spark, f"{store}/{name}" if store else new_work_dir(spark, name))
+def _kept(spark: SparkSession, name: str, store: str | None) -> TableStore:
+    return TableStore(spark, store or new_work_dir(spark, name))
 
 
 def _table_job(name: str):
@@ -72,7 +73,7 @@ population_census = _table_job("population_census")
 def _published(name: str):
     """A table job that writes its result as the current version and reads it back."""
     def job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-        return _kept(spark, name, store).write(getattr(_build(spark, root), name)())
+        return _kept(spark, name, store).publish(name, getattr(_build(spark, root), name)())
     job.__name__ = name
     job.__doc__ = f"Build and publish {name} (full replace) from the sources under ``root``."
     return job
@@ -99,14 +100,15 @@ def sightings(spark: SparkSession, root: str, store: str | None = None) -> DataF
 def species_history(spark: SparkSession, root: str, store: str | None = None,
                     run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Capture the species table at ``run_ts`` into the stored history; the first capture starts it."""
-    table = _kept(spark, "species_history", store)
-    return table.write(_build(spark, root, run_ts=run_ts).species_history(table.current()))
+    with _kept(spark, "species_history", store).change() as change:
+        history = _build(spark, root, run_ts=run_ts).species_history(change.read("species_history"))
+        return change.put("species_history", history)
 
 
 def rejected_sightings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Quarantine of every dropped sighting row, written to its own table."""
     raw = read_raw(spark, root, "observaciones")
-    return _kept(spark, "rejected_sightings", store).write(cleaning.rejected_sightings(raw))
+    return _kept(spark, "rejected_sightings", store).publish("rejected_sightings", cleaning.rejected_sightings(raw))
 
 
 def duplicate_sighting_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +132,8 @@ def _replayed_history(spark: SparkSession, b: Build) -> DataFrame:
 
 def species_snapshot_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Species history rebuilt from every delivery; later captures continue it."""
-    return _kept(spark, "species_history", store).write(_replayed_history(spark, _build(spark, root)))
+    history = _replayed_history(spark, _build(spark, root))
+    return _kept(spark, "species_history", store).publish("species_history", history)
 
 
 def sighting_status_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -279,44 +282,49 @@ def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return run_checks(spark, b.src, checks.SOURCE_CHECKS)
 
 
-def _all_tables(b: Build) -> tuple[dict[str, DataFrame], set[str]]:
-    """Every table that can be built, and the names of those that repeated keys keep from being built."""
-    from sightline.plans.build import GOLD_TABLES, SILVER_TABLES
-    out, failed = dict(b.src), set()
-    for name in SILVER_TABLES + GOLD_TABLES:
-        try:
-            out[name] = getattr(b, name)()
-        except DuplicateKeyError:
-            failed.add(name)
-    return out, failed
-
-
 def quality_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """All declared checks over sources, seeds, model, history and marts.
 
-    The model is published to the shared folder first, so the checks read
-    stored tables rather than recomputing each one per check. Checks that need
-    a table which repeated keys keep from being built are reported as skipped.
+    The model is built in a folder of its own first, so the checks read stored tables
+    rather than recomputing each one per check, and tables that are in use stay as
+    they are. Checks that need a table which repeated keys keep from being built are
+    reported as skipped. ``store`` keeps the report.
     """
-    b = _build(spark, root, publish_root=store or new_work_dir(spark, "model"))
-    return run_checks(spark, _all_tables(b)[0], checks.ALL_CHECKS)
+    b = _build(spark, root, change=TableStore(spark, new_work_dir(spark, "model")).change())
+    report = run_checks(spark, b.src | b.all_tables()[0], checks.ALL_CHECKS)
+    return TableStore(spark, store).publish("quality_report", report) if store else report
 
 
-def full_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Load lookups, clean sources, build and publish every table, then check them.
+def full_build(spark: SparkSession, root: str, store: str | None = None, landed_before: str | None = None,
+               run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Build every table from the sources, continue the stored sightings and history, and check the result.
 
-    Returns the inventory of published tables with their row counts, plus
-    one row summarising the checks.
+    All tables change together: readers of ``store`` see those of one build. Repeated
+    keys that keep a table from being built stop a build that continues another.
+    Returns the inventory of published tables with their row counts, plus one row
+    summarising the checks. ``landed_before`` leaves out sightings that landed later.
     """
-    b = _build(spark, root, publish_root=store or new_work_dir(spark, "model"))
-    tables, failed = _all_tables(b)
-    stored = VersionedTable(spark, f"{b.publish_root}/quality_report")
-    report = stored.write(run_checks(spark, tables, checks.ALL_CHECKS))
-    inv = table_inventory(spark, b, failed)
+    with _kept(spark, "model", store).change() as change:
+        b = _build(spark, root, change=change, run_ts=run_ts)
+        if landed_before:
+            b.src["observaciones"] = b.src["observaciones"].where(F.col("ingested_at") < F.lit(landed_before).cast("timestamp"))
+        tables, failed = b.all_tables()
+        if failed and change.base.version:
+            raise DuplicateKeyError(f"repeated keys in {sorted(failed)}; the last build stays")
+        report = change.put("quality_report", run_checks(spark, b.src | tables, checks.ALL_CHECKS))
+    inventory = table_inventory(spark, tables, {name: change.folder(name) for name in tables})
     summary = report.agg(F.count_if(F.col("estado") == "error").alias("filas")).select(
         F.lit("quality_report_errors").alias("tabla"), F.lit("checks").alias("capa"),
-        F.lit(stored.path()).alias("ruta"), "filas")
-    return inv.unionByName(summary)
+        F.lit(change.folder("quality_report")).alias("ruta"), "filas")
+    return inventory.unionByName(summary)
+
+
+def scheduled_builds(spark: SparkSession, root: str, cutoff: str = FIRST_LOAD_CUTOFF, store: str | None = None) -> DataFrame:
+    """Two builds in one place, the first before ``cutoff``; returns the sightings fact that the second published."""
+    kept = _kept(spark, "builds", store)
+    full_build(spark, root, kept.root, landed_before=cutoff, run_ts=cutoff)
+    full_build(spark, root, kept.root)
+    return kept.current("fact_sightings")
 
 
 def sightings_incremental_load(spark: SparkSession, root: str, cutoff: str = FIRST_LOAD_CUTOFF,
@@ -329,7 +337,7 @@ def sightings_incremental_load(spark: SparkSession, root: str, cutoff: str = FIR
     b = _build(spark, root)
     raw = b.src["observaciones"]
     loader = loads.SightingsLoader(_kept(spark, "sightings", store))
-    if loader.table.path() is None:
+    if loader.store.current("sightings") is None:
         loader.run(raw.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp")), b.species(),
                    full_refresh=True)
     return loader.run(raw, b.species())
@@ -342,7 +350,11 @@ def sightings_monthly_replay(spark: SparkSession, root: str, store: str | None =
     first = raw.agg(F.min(F.year("ingested_at") * 12 + F.month("ingested_at")).alias("m"))
     raw = raw.crossJoin(F.broadcast(first))
     run = loads.month_run("ingested_at", F.col("m"))
-    return _kept(spark, "sightings", store).write(loads.replay_loads(raw, b.species(), run))
+    with _kept(spark, "sightings", store).change() as change:
+        final = loads.replay_loads(raw, b.species(), run)
+        if loads.TABLE in change.now.tables:
+            schema_guard(change.read(loads.TABLE), final)
+        return change.put(loads.TABLE, final, loads.ID_RANGE, loads.MARK)
 
 
 def _landing(spark: SparkSession, root: str) -> str:

@@ -2,7 +2,7 @@
 
 Two forms of the same load:
 
-* ``SightingsLoader`` runs one load at a time against a versioned table: a
+* ``SightingsLoader`` runs one load at a time against a stored table: a
   full refresh on the first run (or on request), then watermark + keyed
   upsert runs that read version k and write version k+1.
 * ``replay_loads`` computes the table that a whole sequence of such runs
@@ -18,18 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.text import norm
-from sightline.operators.incremental import (
-    VersionedTable, assert_unique, has_unique, incremental_filter, merge_upsert, schema_guard,
-)
+from sightline.operators.incremental import assert_unique, has_unique, incremental_filter
+from sightline.operators.table_store import Change, TableStore
 from sightline.plans import cleaning, model
-from sightline.session import materialize
+from sightline.session import stored_meanwhile
 
 # The watermark used when the target exists but holds no dated rows.
 EMPTY_TARGET_MARK = "2020-01-01"
 # Lookback of the source system on the sighting date; on a DATE it keeps the
 # latest day itself (fecha >= mark).
 LOOKBACK = dt.timedelta(hours=1)
-KEY = ["id_avistamiento"]
+TABLE, KEY, MARK = "sightings", ["id_avistamiento"], "fecha"
+# Sightings are stored by id range. New ones get increasing ids, so a load touches few ranges.
+IDS_PER_PART = 1_000_000
+ID_RANGE = f"floor(id_avistamiento / {IDS_PER_PART})"
 
 
 def sightings_from_raw(raw: DataFrame, species: DataFrame) -> DataFrame:
@@ -37,32 +39,37 @@ def sightings_from_raw(raw: DataFrame, species: DataFrame) -> DataFrame:
     return model.sightings(cleaning.clean_sightings(raw), species)
 
 
+def load_sightings(change: Change, rows: DataFrame, species: DataFrame, full_refresh: bool = False) -> DataFrame:
+    """Load ``rows``, which a full refresh would give, into the sightings table of ``change``.
+
+    Without a stored table, or on request, they replace it. Otherwise those dated
+    on or after the table's latest date (late rows and corrections for earlier days
+    wait for a full refresh) are merged by id, and nothing is deleted. The latest date
+    is known from the stored partitions, and only those that the rows fall in are
+    written. Stops on changed columns or a repeated key.
+    """
+    latest = None if full_refresh else change.mark(TABLE)
+    if full_refresh or TABLE not in change.now.tables:
+        # Cleaning leaves one row per id, which only a repeated species name can repeat again.
+        if not has_unique(species.select(norm("nombre_cientifico").alias("name")), ["name"]):
+            assert_unique(rows, KEY, "sightings full refresh")
+        return change.put(TABLE, rows, ID_RANGE, MARK)
+    newest = F.lit(latest or EMPTY_TARGET_MARK).cast("date")
+    with stored_meanwhile(incremental_filter(rows, None, MARK, LOOKBACK, newest)) as batch:
+        assert_unique(batch, KEY, "sightings batch")
+        return change.merge(TABLE, batch, KEY, ID_RANGE, MARK)
+
+
 class SightingsLoader:
-    """Loads sightings into a versioned table."""
+    """Loads sightings into a store, one run at a time."""
 
-    def __init__(self, table: VersionedTable):
-        self.table = table
+    def __init__(self, store: TableStore):
+        self.store = store
 
     def run(self, raw: DataFrame, species: DataFrame, full_refresh: bool = False) -> DataFrame:
-        """One load; returns the new table version.
-
-        Incremental runs keep rows dated on or after the target's latest
-        date (late rows and corrections for earlier days wait for a full
-        refresh), stop on schema drift or a repeated key in the batch, and
-        upsert by id without deleting.
-        """
-        rows = sightings_from_raw(raw, species)
-        target = self.table.current()
-        if full_refresh or target is None:
-            # Cleaning leaves one row per id, which only a repeated species name can repeat again.
-            if not has_unique(species.select(norm("nombre_cientifico").alias("name")), ["name"]):
-                assert_unique(rows, KEY, "sightings full refresh")
-            return self.table.write(rows)
-        mark = F.lit(EMPTY_TARGET_MARK).cast("date")
-        batch = materialize(incremental_filter(rows, target, "fecha", LOOKBACK, mark))
-        schema_guard(target, batch)
-        assert_unique(batch, KEY, "sightings batch")
-        return self.table.write(merge_upsert(target, batch, KEY))
+        """One load over the landed rows; returns the table as this run leaves it."""
+        with self.store.change() as change:
+            return load_sightings(change, sightings_from_raw(raw, species), species, full_refresh)
 
 
 def replay_loads(raw: DataFrame, species: DataFrame, run_of: Column) -> DataFrame:

@@ -114,7 +114,7 @@ def fact_sightings(sightings_df: DataFrame, locations_df: DataFrame, areas: Data
         F.col("id_avistamiento").alias("__bid"), F.col("id_area_protegida").alias("__area"),
         F.col("es_lic").alias("__lic"), F.col("es_zepa").alias("__zepa"),
         F.col("es_parque_nacional").alias("__park"))
-    df = cat.join(loc, (cat["id_avistamiento"] == loc["__lid"]) & cat["id_localizacion"].isNotNull(), "left")
+    df = cat.join(loc, cat["id_avistamiento"] == loc["__lid"], "left")
     df = df.join(best, df["id_avistamiento"] == best["__bid"], "left")
     hour = dates.local_hour("fecha", "hora_utc")
 
@@ -210,7 +210,7 @@ def presence_triples(sightings_df: DataFrame, locations_df: DataFrame, pop_censu
     """
     prov = provinces_df.select("id_provincia", "id_ccaa").where(F.col("id_ccaa").isNotNull())
     loc = locations_df.select("id_avistamiento", "id_provincia").where(F.col("id_provincia").isNotNull())
-    s = (sightings_df.where(F.col("es_catalogada") & F.col("id_localizacion").isNotNull())
+    s = (sightings_df.where(F.col("es_catalogada"))
          .select("id_avistamiento", F.year("fecha").alias("anio"), "id_especie"))
     s = s.join(loc, "id_avistamiento", "inner")
     s = lookup_key(s, prov, "id_provincia", "id_provincia", {"id_ccaa": "id_ccaa"}, how="inner")

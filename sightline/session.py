@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -87,3 +88,15 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def stored_meanwhile(df):
+    """A stored copy of ``df`` for a step that reads it several times; it is deleted after the step."""
+    from sightline.sources.files import remove_made
+    folder = new_work_dir(df.sparkSession, "meanwhile")
+    try:
+        df.write.parquet(f"{folder}/rows")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    finally:
+        remove_made(df.sparkSession, folder)

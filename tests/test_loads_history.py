@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.operators import history as hist
-from sightline.operators.incremental import DuplicateKeyError, SchemaDriftError, VersionedTable, merge_upsert, schema_guard
+from sightline.operators.incremental import DuplicateKeyError, SchemaDriftError, merge_upsert, schema_guard
+from sightline.operators.table_store import TableStore
 from sightline.plans import loads, model, species_history as sh
 from sightline.plans.build import Build
 from sightline.sources.io import load_tables
@@ -25,7 +26,7 @@ def _species(spark):
 
 def test_incremental_example(spark):
     sp = _species(spark)
-    loader = loads.SightingsLoader(VersionedTable(spark, tempfile.mkdtemp(prefix="inc-")))
+    loader = loads.SightingsLoader(TableStore(spark, tempfile.mkdtemp(prefix="inc-")))
     first = [sighting(1, day="2024-03-09", time=None), sighting(2, day="2024-03-10", time=None)]
     loader.run(raw(spark, "observaciones", first), sp)
     later = first + [
@@ -37,7 +38,7 @@ def test_incremental_example(spark):
     assert out[1]["verificado"] is True and out[2]["verificado"] is False
     # Re-running the same load changes nothing.
     again = loader.run(raw(spark, "observaciones", later), sp)
-    assert again.exceptAll(loader.table.read(2)).count() == 0
+    assert again.exceptAll(loader.store.snapshot(2).read("sightings")).count() == 0
 
 
 def test_schema_guard_and_duplicates(spark):
@@ -50,7 +51,7 @@ def test_schema_guard_and_duplicates(spark):
     up = merge_upsert(t, spark.createDataFrame([(1, "x"), (3, "y")], "id long, v string"), ["id"])
     assert sorted(tuple(r) for r in up.collect()) == [(1, "x"), (3, "y")]
     sp = _species(spark)
-    loader = loads.SightingsLoader(VersionedTable(spark, tempfile.mkdtemp(prefix="dup-")))
+    loader = loads.SightingsLoader(TableStore(spark, tempfile.mkdtemp(prefix="dup-")))
     # One family name under two classes makes each species match two family rows.
     two = [species_row(), species_row("Lynx lynx", cls="Aves")]
     cat2 = Build(spark, {"catalogo": raw(spark, "catalogo", two),
@@ -69,11 +70,11 @@ def test_replay_equals_run_by_run(spark, data_root):
     obs = t["observaciones"]
     first = obs.agg(F.min(F.year("ingested_at")).alias("y")).first()["y"]
     last = obs.agg(F.max(F.year("ingested_at")).alias("y")).first()["y"]
-    loader = loads.SightingsLoader(VersionedTable(spark, tempfile.mkdtemp(prefix="replay-")))
+    loader = loads.SightingsLoader(TableStore(spark, tempfile.mkdtemp(prefix="replay-")))
     for k, year in enumerate(range(first, last + 1)):
         seen = obs.where(F.year("ingested_at") <= year)
         loader.run(seen, species, full_refresh=(k == 0))
-    sequential = loader.table.current()
+    sequential = loader.store.current("sightings")
     fast = loads.replay_loads(obs, species, F.year("ingested_at") - F.lit(first) + 1)
     assert fast.count() == sequential.count()
     assert fast.exceptAll(sequential).count() == 0

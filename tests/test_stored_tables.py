@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from sightline.operators.incremental import VersionedTable
+from sightline.operators.table_store import TableStore
 from sightline.plans import jobs
 from sightline.sources.io import RAW_SCHEMAS, SEED_SCHEMAS, publish_view
 from tests.rows import PROVINCES, STATUSES, THREATS, raw, sighting, species_row
@@ -39,8 +39,9 @@ def test_published_tables_are_replaced_in_place(spark, tmp_path):
     first = jobs.dim_region(spark, folder, store=store)
     deliver(spark, folder, provincia_ccaa=PROVINCES[:2])
     assert jobs.dim_region(spark, folder, store=store).count() < first.count()  # the earlier version can still be read
-    assert os.listdir(store) == ["dim_region"]
-    publish_view(VersionedTable(spark, f"{store}/dim_region").current(), "current_regions")
+    kept = TableStore(spark, store)
+    assert kept.versions() == [1, 2] and list(kept.snapshot().tables) == ["dim_region"]
+    publish_view(kept.current("dim_region"), "current_regions")
     assert spark.table("current_regions").count() == 1
 
 
