@@ -1,8 +1,8 @@
 """Declarative data-quality checks.
 
 Each check counts offending rows (or values) over a whole table; zero means
-a pass. Row-level checks on one table share a single aggregate pass, and so do
-all checks of its keys.
+a pass. Row-level checks are counted while a table is written (``watch``) or share
+one aggregate pass over it, and all checks of values share another.
 """
 
 from __future__ import annotations
@@ -10,20 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sightline.session import materialize
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("tabla", T.StringType()),
-    T.StructField("prueba", T.StringType()),
-    T.StructField("columna", T.StringType()),
-    T.StructField("severidad", T.StringType()),
-    T.StructField("fallos", T.LongType()),
-    T.StructField("estado", T.StringType()),
-])
+# Tests that each row passes or fails by itself.
+ROW_TESTS = ("not_null", "positive_values", "valid_coordinates")
 
 
 @dataclass
@@ -44,22 +37,30 @@ class Check:
     parent_column: str | None = None
 
 
-def _row_condition(chk: Check) -> Column | None:
+def _row_condition(chk: Check) -> Column:
     if chk.test == "not_null":
         return F.col(chk.column).isNull()
     if chk.test == "positive_values":
         return F.col(chk.column) <= 0
-    if chk.test == "valid_coordinates":
-        lat, lon = chk.column.split(",")
-        return ~F.col(lat).between(-90, 90) | ~F.col(lon).between(-180, 180)
-    return None
+    lat, lon = chk.column.split(",")
+    return ~F.col(lat).between(-90, 90) | ~F.col(lon).between(-180, 180)
 
 
 def _status(fallos: Column, severity: Column) -> Column:
     return F.when(fallos.isNull(), F.lit("skipped")).when(fallos == 0, F.lit("pass")).otherwise(severity)
 
 
-def _key_counts(tables: dict[str, DataFrame], columns: set[tuple[str, str]]) -> DataFrame:
+def watch(df: DataFrame, name: str, checks: list[Check]) -> tuple[DataFrame, Observation | None]:
+    """``df`` with its row-level checks counted by whatever writes it, and where the counts will be."""
+    counts = [F.count_if(_row_condition(c)).alias(f"{c.test} {c.column}") for c in checks
+              if c.table == name and c.test in ROW_TESTS]
+    if not counts:
+        return df, None
+    seen = Observation(name)
+    return df.observe(seen, *counts), seen
+
+
+def _value_counts(tables: dict[str, DataFrame], columns: set[tuple[str, str]]) -> DataFrame:
     """Rows ``(tabla, columna, valor, n)``: how often each non-NULL value of the given columns occurs."""
     parts = []
     for name in sorted({t for t, _ in columns}):
@@ -70,66 +71,57 @@ def _key_counts(tables: dict[str, DataFrame], columns: set[tuple[str, str]]) ->
             .groupBy("tabla", "columna", "valor").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _key_failures(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Report rows of unique checks (values that repeat) and relationship checks (rows without a parent).
+def _value_failures(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+    """Report rows of unique checks (values that repeat), accepted values (others that occur) and relationship checks
+    (rows without a parent).
 
-    All key columns are counted in one pass per table, and the checks read the stored counts.
+    The values of all these columns are counted in one pass per table, and the checks read the stored counts.
     """
     columns = {(c.table, c.column) for c in checks} | {(c.parent, c.parent_column) for c in checks if c.parent}
-    counts = materialize(_key_counts(tables, columns))
+    counts = materialize(_value_counts(tables, columns))
     spec = F.broadcast(spark.createDataFrame(
-        [(c.table, c.test, c.column, c.severity, c.parent, c.parent_column) for c in checks],
-        "tabla string, prueba string, columna string, severidad string, padre string, clave string"))
-    repeated = counts.where("n > 1").join(spec.where("prueba = 'unique'"), ["tabla", "columna"]).withColumn("fallos", F.lit(1))
+        [(c.table, c.test, c.column, c.severity, c.parent, c.parent_column, list(c.values)) for c in checks],
+        "tabla string, prueba string, columna string, severidad string, padre string, clave string, valores array<string>"))
+    one = F.lit(1)
+    found = counts.join(spec.where("prueba <> 'relationships'"), ["tabla", "columna"]).where(
+        F.when(F.col("prueba") == "unique", F.col("n") > 1).otherwise(~F.array_contains("valores", F.col("valor")))).withColumn("fallos", one)
     parents = counts.select(F.col("tabla").alias("padre"), F.col("columna").alias("clave"), "valor")
     orphans = (counts.join(spec.where("prueba = 'relationships'"), ["tabla", "columna"])
                .join(parents, ["padre", "clave", "valor"], "left_anti").withColumn("fallos", F.col("n")))
     check = ["tabla", "prueba", "columna", "severidad", "padre"]
-    rows = [df.select(*check, F.col("fallos").cast("long")) for df in (spec.withColumn("fallos", F.lit(0)), repeated, orphans)]
+    rows = [df.select(*check, F.col("fallos").cast("long")) for df in (spec.withColumn("fallos", F.lit(0)), found, orphans)]
     return reduce(DataFrame.unionByName, rows).groupBy(*check).agg(F.sum("fallos").alias("fallos")).drop("padre")
 
 
-def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
+def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check],
+               watched: dict[str, Observation] | None = None) -> DataFrame:
     """The report: one row per check with its failure count and status.
 
-    A check that needs a table missing from ``tables`` is ``skipped`` and has no count.
+    A check that needs a table missing from ``tables`` is ``skipped`` and has no
+    count. Tables in ``watched`` had their row-level checks counted when they were written.
     """
-    parts: list[DataFrame] = []
+    missing = [c for c in checks if c.table not in tables or (c.parent and c.parent not in tables)]
+    known = [(c, None) for c in missing]
     by_table: dict[str, list[Check]] = {}
-    skipped = [c for c in checks if c.table not in tables or (c.parent and c.parent not in tables)]
-    for chk in checks:
-        if chk not in skipped:
-            by_table.setdefault(chk.table, []).append(chk)
-    if skipped:
-        parts.append(spark.createDataFrame([(c.table, c.test, c.column, c.severity, None) for c in skipped],
-                                           "tabla string, prueba string, columna string, severidad string, fallos long"))
-    for name, cks in by_table.items():
-        df = tables[name]
-        row_checks = [c for c in cks if _row_condition(c) is not None]
-        value_checks = [c for c in cks if c.test == "accepted_values"]
-        if row_checks or value_checks:
-            aggs = [F.count_if(_row_condition(c)).alias(f"c{i}") for i, c in enumerate(row_checks)]
-            aggs += [F.count_distinct(F.when(F.col(c.column).isNotNull()
-                                             & ~F.col(c.column).isin(*c.values), F.col(c.column)))
-                     .alias(f"v{i}") for i, c in enumerate(value_checks)]
-            one = df.agg(*aggs)
-            stack = [(c, f"c{i}") for i, c in enumerate(row_checks)] + \
-                    [(c, f"v{i}") for i, c in enumerate(value_checks)]
-            rows = F.explode(F.array(*[
-                F.struct(F.lit(c.test).alias("prueba"), F.lit(c.column).alias("columna"),
-                         F.lit(c.severity).alias("severidad"), F.col(a).cast("long").alias("fallos"))
-                for c, a in stack]))
-            parts.append(one.select(rows.alias("r")).select(
-                F.lit(name).alias("tabla"), "r.prueba", "r.columna", "r.severidad", "r.fallos"))
-    keyed = [c for c in checks if c not in skipped and c.test in ("unique", "relationships")]
-    if keyed:
-        parts.append(_key_failures(spark, tables, keyed))
-    if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("estado", _status(F.col("fallos"), F.col("severidad")))
+    for c in checks:
+        if c in missing or c.test not in ROW_TESTS:
+            continue
+        if c.table in (watched or {}):
+            known.append((c, watched[c.table].get[f"{c.test} {c.column}"]))
+        else:
+            by_table.setdefault(c.table, []).append(c)
+    columns = "tabla string, prueba string, columna string, severidad string, fallos long"
+    parts = [spark.createDataFrame([(c.table, c.test, c.column, c.severity, n) for c, n in known], columns)]
+    for name, own in by_table.items():
+        counts = tables[name].agg(*[F.count_if(_row_condition(c)).alias(f"c{i}") for i, c in enumerate(own)])
+        rows = F.explode(F.array(*[F.struct(F.lit(c.test).alias("prueba"), F.lit(c.column).alias("columna"),
+                                            F.lit(c.severity).alias("severidad"), F.col(f"c{i}").alias("fallos"))
+                                   for i, c in enumerate(own)]))
+        parts.append(counts.select(rows.alias("r")).select(F.lit(name).alias("tabla"), "r.*"))
+    valued = [c for c in checks if c not in missing and c.test not in ROW_TESTS]
+    if valued:
+        parts.append(_value_failures(spark, tables, valued))
+    return reduce(DataFrame.unionByName, parts).withColumn("estado", _status(F.col("fallos"), F.col("severidad")))
 
 
 def check_freshness(df: DataFrame, loaded_at: str, as_of, table: str,

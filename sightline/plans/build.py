@@ -15,14 +15,15 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.text import norm
 from sightline.operators import history as hist
 from sightline.operators.incremental import DuplicateKeyError, assert_unique
+from sightline.operators.quality import watch
 from sightline.operators.table_store import Change
-from sightline.plans import cleaning, loads, marts, model
+from sightline.plans import checks, cleaning, loads, marts, model
 from sightline.sources.io import load_tables
 
 # Default clocks: the census as-of date and the history capture time.
@@ -44,6 +45,7 @@ class Build:
         # Whether stored sightings are continued; they may lack late rows that the sources have.
         self.continues = change is not None and loads.TABLE in change.now.tables
         self._memo: dict[str, DataFrame] = {}
+        self.watched: dict[str, Observation] = {}  # row-level checks of the tables written here
         self._locks: dict[str, RLock] = defaultdict(RLock)
 
     @classmethod
@@ -54,8 +56,12 @@ class Build:
         with self._locks[name]:  # a table that another thread is building is waited for
             if name not in self._memo:
                 df = fn()
-                stored = self.change is not None and name in PUBLISHED and name != loads.TABLE
-                self._memo[name] = self.change.put(name, df) if stored else df
+                if self.change is not None and name in PUBLISHED and name != loads.TABLE:
+                    df, seen = watch(df, name, checks.ALL_CHECKS)
+                    df = self.change.put(name, df)
+                    if seen:
+                        self.watched[name] = seen
+                self._memo[name] = df
             return self._memo[name]
 
     def all_tables(self) -> tuple[dict[str, DataFrame], set[str]]:

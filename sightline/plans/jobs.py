@@ -19,10 +19,10 @@ from sightline.operators import history as hist
 from sightline.operators.incremental import DuplicateKeyError, schema_guard
 from sightline.operators.quality import check_freshness, run_checks
 from sightline.operators.table_store import TableStore
-from sightline.plans import checks, cleaning, loads, reports, verification
+from sightline.plans import checks, cleaning, loads, reports, richness, verification
 from sightline.plans import species_history as sh
 from sightline.plans.build import DEFAULT_RUN_TS, Build, table_inventory
-from sightline.session import new_work_dir
+from sightline.session import materialize, new_work_dir
 from sightline.sources.io import find_table, read_raw
 
 # Report parameters.
@@ -125,7 +125,6 @@ def latest_sightings(spark: SparkSession, root: str, k: int = LATEST_K) -> DataF
 
 
 def _replayed_history(spark: SparkSession, b: Build) -> DataFrame:
-    from sightline.session import materialize
     return materialize(sh.snapshot_replay(b.src["catalogo_revisiones"], b.src["catalogo"],
                                           b.src["estado_conservacion"], DEFAULT_RUN_TS))
 
@@ -291,7 +290,7 @@ def quality_report(spark: SparkSession, root: str, store: str | None = None) ->
     reported as skipped. ``store`` keeps the report.
     """
     b = _build(spark, root, change=TableStore(spark, new_work_dir(spark, "model")).change())
-    report = run_checks(spark, b.src | b.all_tables()[0], checks.ALL_CHECKS)
+    report = run_checks(spark, b.src | b.all_tables()[0], checks.ALL_CHECKS, b.watched)
     return TableStore(spark, store).publish("quality_report", report) if store else report
 
 
@@ -311,7 +310,7 @@ def full_build(spark: SparkSession, root: str, store: str | None = None, landed_
         tables, failed = b.all_tables()
         if failed and change.base.version:
             raise DuplicateKeyError(f"repeated keys in {sorted(failed)}; the last build stays")
-        report = change.put("quality_report", run_checks(spark, b.src | tables, checks.ALL_CHECKS))
+        report = change.put("quality_report", run_checks(spark, b.src | tables, checks.ALL_CHECKS, b.watched))
     inventory = table_inventory(spark, tables, {name: change.folder(name) for name in tables})
     summary = report.agg(F.count_if(F.col("estado") == "error").alias("filas")).select(
         F.lit("quality_report_errors").alias("tabla"), F.lit("checks").alias("capa"),
@@ -396,3 +395,42 @@ def area_sighting_density(spark: SparkSession, root: str) -> DataFrame:
     """Sightings and species per protected area and year, per 1,000 ha of surface."""
     b = _build(spark, root)
     return reports.area_sighting_density(b.fact_sightings(), b.protected_areas())
+
+
+def name_repair_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Likely spellings of species and province names that match nothing."""
+    b = _build(spark, root)
+    return reports.name_repair_suggestions(b.clean_sightings(), b.clean_census(), b.clean_catalog(), b.provinces())
+
+
+def incremental_drift_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Where the stored sightings differ from a full refresh; without ``store``, those of ``sightings_incremental_load``."""
+    stored = TableStore(spark, store).current("sightings") if store else sightings_incremental_load(spark, root)
+    b = _build(spark, root)
+    return reports.sighting_drift(stored, materialize(loads.sightings_from_raw(b.src["observaciones"], b.species())))
+
+
+def species_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return reports.species_status_changes(_replayed_history(spark, b), b.conservation_statuses())
+
+
+def stream_threatened_alerts(spark: SparkSession, root: str, landing: str | None = None,
+                             max_files_per_trigger: int | None = None, store: str | None = None) -> DataFrame:
+    """Drain the landed sightings as a stream, adding an alert for each new one of a nationally threatened species."""
+    from sightline.streaming import alerts
+    work = f"{store}/stream_alerts" if store else new_work_dir(spark, "stream_alerts")
+    return alerts.stream_threatened_alerts(spark, landing or _landing(spark, root), f"{work}/state", f"{work}/checkpoint",
+                                           _build(spark, root).clean_catalog(), max_files_per_trigger)
+
+
+def rolling_species_richness(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Each region's sightings and estimated species over the past year, for every day with sightings.
+
+    The summaries of the delivered days join those that ``store`` keeps, so a delivery
+    may hold new days only.
+    """
+    b = _build(spark, root)
+    with _kept(spark, "richness", store).change() as change:
+        days = richness.store_days(change, richness.daily_summaries(b.fact_sightings(), b.provinces()))
+    return richness.rolling_richness(days)

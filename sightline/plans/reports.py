@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from sightline.functions.dates import season
 from sightline.functions.text import norm
 from sightline.operators import history as hist
-from sightline.operators.diversity import abundance_diversity as _abundance
+from sightline.operators.compare import table_differences
 from sightline.operators.joins import lookup_key, lookup_normalized, sized_broadcast
+from sightline.operators.similar_names import nearest_names
 from sightline.operators.spatial import box_overlap_pairs
 from sightline.operators.trends import linear_trend, DOWN, NO_REFERENCE, STABLE, UP
 from sightline.plans.marts import THREATENED_CODES, describe_species
 from sightline.plans.model import NO_AREA_ID
+from sightline.session import materialize
 
 
 def _pct(part: Column, whole: Column) -> Column:
@@ -75,22 +77,6 @@ def sighting_status_as_of(fact: DataFrame, history: DataFrame, statuses: DataFra
                                 F.to_timestamp("fecha"), sized_broadcast(h), "id_especie", take)
 
 
-def sighting_regions(sightings: DataFrame, locations: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Catalogued sightings with a located known province: (id_ccaa, anio, id_especie)."""
-    loc = locations.select("id_avistamiento", "id_provincia").where(F.col("id_provincia").isNotNull())
-    s = (sightings.where(F.col("es_catalogada") & F.col("id_localizacion").isNotNull())
-         .select("id_avistamiento", "fecha", "id_especie"))
-    s = s.join(loc, "id_avistamiento", "inner")
-    prov = provinces.select("id_provincia", "id_ccaa").where(F.col("id_ccaa").isNotNull())
-    s = lookup_key(s, prov, "id_provincia", "id_provincia", {"id_ccaa": "id_ccaa"}, how="inner")
-    return s.select("id_ccaa", F.year("fecha").alias("anio"), "id_especie")
-
-
-def abundance_diversity(sightings: DataFrame, locations: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Abundance-weighted Shannon and Simpson per region and year."""
-    return _abundance(sighting_regions(sightings, locations, provinces), ["id_ccaa", "anio"], "id_especie")
-
-
 def species_dimension_as_of(history: DataFrame, ts: str, families, classes, statuses, migration,
                             cites) -> DataFrame:
     """The species dimension as it stood at ``ts``."""
@@ -369,3 +355,45 @@ def area_sighting_density(fact: DataFrame, areas: DataFrame) -> DataFrame:
     rate = F.col("n_avistamientos").cast("double") * 1000.0 / F.col("superficie_ha").cast("double")
     return out.select("id_area_protegida", "anio", "n_avistamientos", "n_especies", "superficie_ha",
                       rate.alias("avistamientos_por_1000_ha"))
+
+
+def name_repair_suggestions(clean: DataFrame, census_clean: DataFrame, catalog: DataFrame, provinces: DataFrame) -> DataFrame:
+    """The nearest valid names for species and province names that match nothing, with the rows each would repair."""
+    parts = []
+    for campo, seen, valid in (("especie", [clean.select("nombre_cientifico"), census_clean.select("nombre_cientifico")],
+                                catalog.select(F.col("nombre_cientifico").alias("name"))),
+                               ("provincia", [clean.select("provincia_raw"), census_clean.select("provincia")],
+                                provinces.select(F.col("nombre").alias("name")))):
+        found = seen[0].union(seen[1]).toDF("value").groupBy(norm("value").alias("value")).agg(F.count("*").alias("n_filas"))
+        known = valid.select(norm("name").alias("value")).where(F.col("value").isNotNull()).distinct()
+        missed = materialize(found.where("value <> ''").join(sized_broadcast(known), "value", "left_anti"))
+        parts.append(nearest_names(missed.select("value"), valid).join(missed, "value").select(
+            F.lit(campo).alias("campo"), F.col("value").alias("valor"), F.col("name").alias("sugerencia"),
+            F.col("distance").alias("distancia"), "n_filas"))
+    return parts[0].unionByName(parts[1])
+
+
+def sighting_drift(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Sightings that a full refresh would add, remove or change, and in which columns."""
+    kind = F.when(F.col("old").isNull(), "falta").when(F.col("new").isNull(), "sobra").otherwise("cambiada")
+    return table_differences(stored, refreshed, "id_avistamiento").select(
+        "id_avistamiento", kind.alias("diferencia"), F.array_join("changed", ",").alias("columnas"),
+        F.when(F.col("new").isNull(), F.col("old.fecha")).otherwise(F.col("new.fecha")).alias("fecha"))
+
+
+def species_status_changes(history: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every change of a species' global or national status, and whether its risk rose or fell."""
+    versions = Window.partitionBy("nombre_cientifico").orderBy("valid_from")
+    scopes = {"iucn": "id_estado_iucn", "espana": "id_estado_espana"}
+    seen = history.select("nombre_cientifico", F.col("valid_from").alias("cambiado_en"), F.row_number().over(versions).alias("version"), *[
+        F.struct(F.lit(scope).alias("ambito"), F.lag(c).over(versions).alias("anterior"), F.col(c).alias("nuevo")).alias(scope)
+        for scope, c in scopes.items()])
+    changes = (seen.select("nombre_cientifico", "cambiado_en", "version", F.explode(F.array(*scopes)).alias("v"))
+               .select("nombre_cientifico", "cambiado_en", "version", "v.*")
+               .where((F.col("version") > 1) & ~F.col("nuevo").eqNullSafe(F.col("anterior"))))
+    for when in ("anterior", "nuevo"):
+        changes = lookup_key(changes, statuses, when, "id_estado", {f"estado_{when}": "codigo", f"riesgo_{when}": "nivel_riesgo"})
+    # A level of 0 means that the status is not ranked.
+    before, now = (F.when(F.col(c) > 0, F.col(c)) for c in ("riesgo_anterior", "riesgo_nuevo"))
+    way = F.when(now > before, "sube").when(now < before, "baja").when(now == before, "igual").otherwise("sin_comparar")
+    return changes.select("nombre_cientifico", "ambito", "cambiado_en", "estado_anterior", "estado_nuevo", way.alias("sentido"))

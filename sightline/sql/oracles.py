@@ -760,3 +760,28 @@ UNION ALL
 SELECT nombre_cientifico, 'invertida', count(*) FROM replayed_history
 WHERE valid_to IS NOT NULL AND valid_to <= valid_from GROUP BY 1
 """, ALL_CTES)
+
+ORACLES["species_status_changes"] = assemble("""
+SELECT v.nombre_cientifico, v.ambito, v.valid_from AS cambiado_en, a.codigo AS estado_anterior, b.codigo AS estado_nuevo,
+  CASE WHEN coalesce(a.nivel_riesgo, 0) = 0 OR coalesce(b.nivel_riesgo, 0) = 0 THEN 'sin_comparar'
+    WHEN b.nivel_riesgo > a.nivel_riesgo THEN 'sube' WHEN b.nivel_riesgo < a.nivel_riesgo THEN 'baja' ELSE 'igual' END AS sentido
+FROM (SELECT *, lag(estado) OVER w AS anterior, row_number() OVER w AS n FROM (
+    SELECT nombre_cientifico, valid_from, 'iucn' AS ambito, id_estado_iucn AS estado FROM replayed_history
+    UNION ALL SELECT nombre_cientifico, valid_from, 'espana', id_estado_espana FROM replayed_history)
+  WINDOW w AS (PARTITION BY nombre_cientifico, ambito ORDER BY valid_from)) v
+LEFT JOIN conservation_statuses a ON v.anterior = a.id_estado LEFT JOIN conservation_statuses b ON v.estado = b.id_estado
+WHERE v.n > 1 AND v.anterior IS DISTINCT FROM v.estado
+""", ALL_CTES)
+
+ORACLES["name_repair_suggestions"] = assemble("""
+FROM (WITH seen AS (SELECT campo, lower(trim(valor, ' ')) AS valor, count(*) AS n_filas FROM (
+    SELECT 'especie' AS campo, nombre_cientifico AS valor FROM clean_sightings UNION ALL SELECT 'especie', nombre_cientifico FROM clean_census
+    UNION ALL SELECT 'provincia', provincia_raw FROM clean_sightings UNION ALL SELECT 'provincia', provincia FROM clean_census)
+  WHERE trim(valor, ' ') <> '' GROUP BY 1, 2),
+valid AS (SELECT DISTINCT 'especie' AS campo, nombre_cientifico AS nombre FROM clean_catalog UNION SELECT 'provincia', nombre FROM provinces),
+far AS (SELECT s.*, v.nombre, levenshtein(strip_accents(s.valor), strip_accents(lower(trim(v.nombre, ' ')))) AS d
+  FROM seen s JOIN valid v USING (campo)
+  WHERE NOT EXISTS (FROM valid x WHERE x.campo = s.campo AND lower(trim(x.nombre, ' ')) = s.valor))
+SELECT campo, valor, nombre AS sugerencia, d::INT AS distancia, n_filas FROM far
+WHERE d <= 2 QUALIFY d = min(d) OVER (PARTITION BY campo, valor))
+""", ALL_CTES)
