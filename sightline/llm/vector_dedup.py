@@ -4,7 +4,9 @@ A pass sorts the vectors by the signs of their products with random directions,
 read as one long key; vectors that point the same way come to lie near each
 other, and each is compared with a bounded number of rows next to it. Passes use
 fresh directions, and the links verified in all of them are joined into groups.
-Within a group every vector is then compared with every other, block by block,
+Where vectors crowd together, a pair is rarely next to each other. So passes go on,
+twice as many each time, until what they still find shows that hardly a link is
+missing. Within a group every vector is then compared with every other, block by block,
 so that the links of dense groups are counted in full.
 """
 
@@ -28,8 +30,13 @@ WINDOW = 50
 BLOCK_ROWS = 1000
 
 
-def passes_needed(rows: int, min_cosine: float, missed: float = 1e-4) -> int:
-    """Passes after which a pair at ``min_cosine`` has been neighbours with probability ``1 - missed``.
+# Share of the links between groups that may be missing at the end.
+MISSED = 1e-4
+
+
+def passes_needed(rows: int, min_cosine: float) -> int:
+    """Passes after which a pair at ``min_cosine`` has been neighbours with probability ``1 - MISSED``, if the vectors
+    are spread evenly.
 
     A pair lies within the window if it agrees in as many leading signs as it
     takes to leave about ``WINDOW`` rows; one sign differs with probability
@@ -37,15 +44,15 @@ def passes_needed(rows: int, min_cosine: float, missed: float = 1e-4) -> int:
     """
     signs = max(0.0, log(max(1, rows) / WINDOW, 2)) + 1
     near = (1 - np.arccos(min_cosine) / np.pi) ** signs
-    return max(2, ceil(log(missed) / log(1 - near)))
+    return max(2, ceil(log(MISSED) / log(1 - near)))
 
 
-def _keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+def _keys(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
     """Rows ``(pass, key, id, label, vector)``: each vector with its sort key in each pass."""
     def run(batches):
         for batch in batches:
             x = matrix(batch.column("vector"))
-            for n in range(passes):
+            for n in passes:
                 signs = x @ np.random.default_rng([seed, n]).normal(size=(x.shape[1], 63)) > 0
                 key = signs @ (np.int64(1) << np.arange(62, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), n, np.int32)), pa.array(key)] +
@@ -114,6 +121,38 @@ def _count_links(min_cosine: float):
     return run
 
 
+def _links(copies: DataFrame, passes: range, min_cosine: float, seed: int) -> DataFrame:
+    """Links ``(a, b)`` between rows that lie near each other in one of the passes."""
+    ordered = _keys(copies.select("id", "label", "vector"), passes, seed)
+    ordered = ordered.repartitionByRange("pass", "label", "key", "id").sortWithinPartitions("pass", "label", "key", "id")
+    size = 20 * WINDOW
+    # A block also gets the first rows of the next one, which its last rows are compared with.
+    block = (F.col("place") / size).cast("long")
+    blocks = F.when((F.col("place") % size < WINDOW) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))
+    return (_numbered(ordered).select(F.explode(blocks).alias("block"), "place", "id", "vector",
+                                      F.xxhash64("pass", "label").alias("code"))
+            .groupBy("block").applyInArrow(_window_links(min_cosine), "a long, b long"))
+
+
+def _groups(copies: DataFrame, min_cosine: float, seed: int) -> DataFrame:
+    """Rows ``(node, component)`` of all vectors that are linked."""
+    done, more = 0, passes_needed(copies.count(), min_cosine)
+    groups, joined = None, [0]
+    while True:
+        links = _links(copies, range(done, done + more), min_cosine, seed)
+        if groups is not None:
+            links = links.union(groups.select("node", "component"))
+        groups = stored(connected_components(links, "a", "b"), "vector-groups")
+        joined.append(groups.where("node <> component").count())
+        done += more
+        more = done
+        if len(joined) > 2:
+            found, before = joined[-1] - joined[-2], joined[-2] - joined[-3]
+            # What is still missing is to what was found as that is to what the passes before had found, or less.
+            if found * found <= max(0.5, MISSED * joined[-1]) * max(1, before):
+                return groups
+
+
 def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.98, id_col: str = "vec_id",
                            vector_col: str = "embedding", label_col: str = "label", seed: int = 3) -> DataFrame:
     """One row per id: ``id_col``, ``n_links``, ``component_id`` and ``kept``.
@@ -126,19 +165,8 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.98, id_col: st
     """
     usable = usable_vectors(rows, id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
     copies = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    passes = passes_needed(copies.count(), min_cosine)
-
-    ordered = _keys(copies.select("id", "label", "vector"), passes, seed)
-    ordered = ordered.repartitionByRange("pass", "label", "key", "id").sortWithinPartitions("pass", "label", "key", "id")
-    size = 20 * WINDOW
-    # A block also gets the first rows of the next one, which its last rows are compared with.
-    block = (F.col("place") / size).cast("long")
-    blocks = F.when((F.col("place") % size < WINDOW) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))
     send_package(rows.sparkSession)
-    links = (_numbered(ordered).select(F.explode(blocks).alias("block"), "place", "id", "vector",
-                                       F.xxhash64("pass", "label").alias("code"))
-             .groupBy("block").applyInArrow(_window_links(min_cosine), "a long, b long"))
-    groups = stored(connected_components(links, "a", "b"), "vector-groups")
+    groups = _groups(copies, min_cosine, seed)
 
     members = copies.join(groups.withColumnRenamed("node", "id"), "id").select("id", "vector", "copies", "component")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))

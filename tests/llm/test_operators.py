@@ -206,6 +206,21 @@ def test_vector_groups_equal_all_pairs(spark):
     assert all(got[i]["kept"] and not got[i]["n_links"] for i in range(900, 905)) and len(got) == 305
 
 
+def test_isolated_pairs_in_a_dense_label_are_linked(spark):
+    """20,000 made-up vectors at a mutual cosine of about 0.9, among them 500 pairs at 0.985."""
+    rng = np.random.default_rng(10)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    x = unit(rng.normal(size=(20_000, 48)))
+    x[500:1000] = unit(x[:500] * 0.85 + unit(rng.normal(size=(500, 48))) * 0.527)
+    x = np.concatenate([np.full((20_000, 1), 3.0), x], 1)
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], VECTORS)
+    u = unit(x)
+    paired = np.flatnonzero((u[:500] * u[500:1000]).sum(1) >= 0.98)
+    got = {r["vec_id"]: r["component_id"] for r in vector_dedup.near_duplicate_vectors(rows).where("n_links > 0").collect()}
+    lost = [i for i in paired if got.get(i + 500, -1) != got.get(i)]
+    assert len(paired) > 400 and len(lost) <= len(paired) / 1000
+
+
 def test_licenses_in_any_spelling(spark):
     from sightline.llm.license_texts import LICENSES
     mit = dict(reversed(LICENSES))["MIT"]
