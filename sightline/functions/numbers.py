@@ -18,9 +18,11 @@ NUMBER_PATTERN = r"[0-9]+([.][0-9]+)?"
 def parse_decimal_comma(c) -> Column:
     """Commas become dots, then the text is read as a double; NULL on failure.
 
-    '40,5' is 40.5; '1.234,5' turns into '1.234.5' and is NULL.
+    '40,5' is 40.5; '1.234,5' turns into '1.234.5' and is NULL. So is '40.5d', which
+    a plain cast would take for a number with a type suffix.
     """
-    return F.translate(col(c), ",", ".").try_cast("double")
+    text = F.translate(col(c), ",", ".")
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), text.try_cast("double"))
 
 
 def round_half_up(x) -> Column:

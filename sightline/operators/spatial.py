@@ -6,29 +6,25 @@ an equi-join on the cell followed by the exact inclusive ``BETWEEN`` test. A
 point has one cell per grid level, so no pair is produced twice.
 
 Boxes choose the finest of a few grid levels at which they cover at most
-``max_cells`` cells; boxes too large even for the coarsest level (junk or
-continental extents) are matched by a broadcast nested loop over just those
-boxes. Boxes with a NULL or non-finite bound, or with min above max, never
-match.
+``max_cells`` cells, so many small boxes in one place share few cells with the
+large ones around them. The last level has one cell for everything and holds
+boxes of any size. Boxes with a NULL or non-finite bound, or with min above max,
+never match.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.joins import BROADCAST_MAX_ROWS
 from sightline.session import materialize
 
-# Grid cell sizes in degrees, finest first.
-GRID_LEVELS = (0.1, 1.0, 10.0)
+# Grid cell sizes in degrees, finest first. Eight cells of 100 degrees hold the whole earth; what reaches far
+# beyond it is junk, and shares the single cell of the last level.
+GRID_LEVELS = (0.1, 1.0, 10.0, 100.0, float("inf"))
 # A box is replicated into at most this many cells at its level.
 MAX_CELLS_PER_BOX = 64
-# Boxes above the coarsest level's bound go to the nested-loop path; this many
-# of them at most may be broadcast.
-MAX_OVERSIZED_BOXES = 100_000
 
 
 def _finite(c: Column) -> Column:
@@ -62,11 +58,7 @@ def _box_level(bounds, levels, max_cells) -> Column:
     def ncells(size: float) -> Column:
         return _cells_along(la0, la1, size) * _cells_along(lo0, lo1, size)
 
-    expr = None
-    for i, size in enumerate(levels):
-        cond = ncells(size) <= max_cells
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.otherwise(F.lit(-1))
+    return F.coalesce(*[F.when(ncells(size) <= max_cells, F.lit(i)) for i, size in enumerate(levels[:-1])], F.lit(len(levels) - 1))
 
 
 def _explode_cells(boxes: DataFrame, bounds, size: Column) -> DataFrame:
@@ -91,43 +83,22 @@ def bbox_pairs(points: DataFrame, boxes: DataFrame, lat: str, lon: str,
     point_cols = list(points.columns)
     boxes = valid_boxes(boxes, bounds).withColumn("__lvl", _box_level(bounds, levels, max_cells))
     size_of = F.element_at(F.array(*[F.lit(s) for s in levels]), F.col("__lvl") + 1)
-    cells = _explode_cells(boxes.where(F.col("__lvl") >= 0), bounds, size_of)
-    # One small job over the boxes decides the plan: which grid levels occur,
-    # how many cell rows the grid side has, and how many boxes are oversized.
-    stats = boxes.agg(
-        F.array_sort(F.collect_set(F.when(F.col("__lvl") >= 0, F.col("__lvl")))).alias("levels"),
-        F.count_if(F.col("__lvl") < 0).alias("big"),
-        F.sum(F.when(F.col("__lvl") >= 0, _cell_count(bounds, size_of))).alias("cells")).collect()[0]
-    present = list(stats["levels"] or [])
-    n_big = stats["big"]
-    n_cells = stats["cells"] or 0
-
+    # One small job over the boxes decides the plan: which grid levels occur, and how many cell rows the grid side has.
+    stats = boxes.agg(F.array_sort(F.collect_set("__lvl")).alias("levels"), F.sum(_cell_count(bounds, size_of)).alias("cells")).first()
     plat, plon = F.col(lat), F.col(lon)
-    pts = points.where(_finite(plat) & _finite(plon))
-    parts = []
-    if present:
-        keyed = pts.withColumn("__pc", F.explode(F.array(*[
-            F.struct(F.lit(i).alias("l"), _cell(plat, levels[i]).alias("y"),
-                     _cell(plon, levels[i]).alias("x")) for i in present])))
-        keyed = keyed.select(*point_cols, F.col("__pc.l").alias("__lvl"),
-                             F.col("__pc.y").alias("__cy"), F.col("__pc.x").alias("__cx"))
-        cell_side = cells.select(*box_cols, "__lvl", "__cy", "__cx")
-        if n_cells <= BROADCAST_MAX_ROWS:
-            cell_side = F.broadcast(cell_side)
-        joined = keyed.join(cell_side, ["__lvl", "__cy", "__cx"], "inner")
-        parts.append(joined.where(_contains(plat, plon, bounds)).select(*point_cols, *box_cols))
-
-    if n_big:
-        oversized = boxes.where(F.col("__lvl") < 0).select(*box_cols)
-        big_side = F.broadcast(oversized) if n_big <= MAX_OVERSIZED_BOXES else oversized
-        parts.append(pts.join(big_side, _contains(plat, plon, bounds), "inner")
-                     .select(*point_cols, *box_cols))
-    if not parts:
-        return pts.join(boxes.select(*box_cols), F.lit(False), "inner").select(*point_cols, *box_cols)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keyed = points.where(_finite(plat) & _finite(plon)).withColumn("__pc", F.explode(_point_cells(plat, plon, levels, stats["levels"])))
+    keyed = keyed.select(*point_cols, F.col("__pc.l").alias("__lvl"), F.col("__pc.y").alias("__cy"), F.col("__pc.x").alias("__cx"))
+    cells = _explode_cells(boxes, bounds, size_of).select(*box_cols, "__lvl", "__cy", "__cx")
+    if (stats["cells"] or 0) <= BROADCAST_MAX_ROWS:
+        cells = F.broadcast(cells)
+    joined = keyed.join(cells, ["__lvl", "__cy", "__cx"], "inner")
+    return joined.where(_contains(plat, plon, bounds)).select(*point_cols, *box_cols)
+
+
+def _point_cells(lat: Column, lon: Column, levels, present: list[int]) -> Column:
+    """The cell of a point in each of the levels that boxes use."""
+    cells = [F.struct(F.lit(i).alias("l"), _cell(lat, levels[i]).alias("y"), _cell(lon, levels[i]).alias("x")) for i in present]
+    return F.array(*cells).cast("array<struct<l:int,y:bigint,x:bigint>>")
 
 
 def _cell_count(bounds, size: Column) -> Column:
@@ -172,15 +143,12 @@ def box_overlap_pairs(boxes: DataFrame, id_col: str,
     placed in the coarser levels in use. Two boxes meet at the level of the larger
     one, so a few large boxes do not coarsen the grid for all others. A pair is kept
     only in the cell holding the lower-left corner of the overlap, so it appears
-    once without a global distinct. Boxes too large for every level pair by a
-    nested loop.
+    once without a global distinct.
     """
     la0, la1, lo0, lo1 = bounds
     b = valid_boxes(boxes, bounds).select(F.col(id_col).cast("string").alias("id"), *bounds)
     b = b.withColumn("own", _box_level(bounds, levels, max_cells))
-    counts = {r["own"]: r["count"] for r in b.groupBy("own").count().collect()}
-    in_use = F.array(*[F.lit(i) for i in sorted(counts) if i >= 0])
-    n_big = counts.get(-1, 0)
+    in_use = F.array(*[F.lit(r["own"]) for r in b.select("own").distinct().sort("own").collect()]).cast("array<int>")
 
     def prefixed(df: DataFrame, p: str) -> DataFrame:
         return df.select(*[F.col(c).alias(f"{p}_{c}") for c in df.columns])
@@ -191,21 +159,14 @@ def box_overlap_pairs(boxes: DataFrame, id_col: str,
     result = [F.least("a_id", "b_id").alias("id_a"), F.greatest("a_id", "b_id").alias("id_b"),
               (high[0] - low[0]).alias("solape_lat"), (high[1] - low[1]).alias("solape_lon")]
     once = F.when(F.col("a_own") == F.col("b_own"), F.col("a_id") < F.col("b_id")).otherwise(F.col("a_id") != F.col("b_id"))
-    parts = []
-    if set(counts) - {-1}:
-        size = F.element_at(F.array(*[F.lit(x) for x in levels]), F.col("level") + 1)
-        placed = b.where("own >= 0").withColumn("level", F.explode(F.filter(in_use, lambda x: x >= F.col("own"))))
-        cells = _explode_cells(placed.withColumn("size", size), bounds, F.col("size"))
-        j = prefixed(cells.where("level = own"), "a").join(
-            prefixed(cells, "b"), (F.col("a_level") == F.col("b_level")) & (F.col("a___cy") == F.col("b___cy"))
-            & (F.col("a___cx") == F.col("b___cx")) & once)
-        corner = (F.col("a___cy") == F.floor(low[0] / F.col("a_size"))) & (F.col("a___cx") == F.floor(low[1] / F.col("a_size")))
-        parts.append(j.where(overlap & corner).select(*result))
-    if n_big or not parts:
-        big = prefixed(b.where("own < 0"), "a")
-        parts.append(prefixed(b, "b").join(F.broadcast(big) if n_big <= MAX_OVERSIZED_BOXES else big, overlap & once)
-                     .select(*result))
-    return reduce(DataFrame.unionByName, parts)
+    size = F.element_at(F.array(*[F.lit(x) for x in levels]), F.col("level") + 1)
+    placed = b.withColumn("level", F.explode(F.filter(in_use, lambda x: x >= F.col("own"))))
+    cells = _explode_cells(placed.withColumn("size", size), bounds, F.col("size"))
+    j = prefixed(cells.where("level = own"), "a").join(
+        prefixed(cells, "b"), (F.col("a_level") == F.col("b_level")) & (F.col("a___cy") == F.col("b___cy"))
+        & (F.col("a___cx") == F.col("b___cx")) & once)
+    corner = (F.col("a___cy") == F.floor(low[0] / F.col("a_size"))) & (F.col("a___cx") == F.floor(low[1] / F.col("a_size")))
+    return j.where(overlap & corner).select(*result)
 
 
 def _rank(flag: Column) -> Column:
@@ -219,9 +180,8 @@ def best_box_per_row(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, box_
                      max_cells: int = MAX_CELLS_PER_BOX) -> DataFrame:
     """For each row, the best box containing its point, without a join back.
 
-    Rows are probed against the broadcast grid cells with a left join (and
-    against oversized boxes with a broadcast nested loop), then reduced with
-    one aggregate per ``group`` that picks the first candidate under: flags
+    Rows are probed against the broadcast grid cells with a left join, then reduced
+    with one aggregate per ``group`` that picks the first candidate under: flags
     true first in the given order (NULL after false), then the smallest box
     id. When ``rows`` is already partitioned by a subset of ``group`` - as
     after a deduplication keyed on the id - the aggregate needs no shuffle.
@@ -235,47 +195,22 @@ def best_box_per_row(rows: DataFrame, boxes: DataFrame, lat: str, lon: str, box_
     # plan statistics and for the cells - so they are stored and derived once.
     vb = materialize(vb.withColumn("__lvl", _box_level(bounds, levels, max_cells)))
     size_of = F.element_at(F.array(*[F.lit(s) for s in levels]), F.col("__lvl") + 1)
-    stats = vb.agg(
-        F.array_sort(F.collect_set(F.when(F.col("__lvl") >= 0, F.col("__lvl")))).alias("levels"),
-        F.count_if(F.col("__lvl") < 0).alias("big"),
-        F.sum(F.when(F.col("__lvl") >= 0, _cell_count(bounds, size_of))).alias("cells")).collect()[0]
-    present = list(stats["levels"] or [])
+    stats = vb.agg(F.array_sort(F.collect_set("__lvl")).alias("levels"), F.sum(_cell_count(bounds, size_of)).alias("cells")).first()
     plat, plon = F.col(lat), F.col(lon)
-    ok = _finite(plat) & _finite(plon)
-
-    def cand(prefix: str) -> Column:
-        c = {n: F.col(f"{prefix}{n}") for n in box_cols}
-        return F.when(c[box_id].isNotNull(), F.struct(
-            *[_rank(c[f]).alias(f"__r{i}") for i, f in enumerate(flags)],
-            c[box_id].alias(box_id), *[c[f].alias(f) for f in flags]))
-
-    df = rows
-    cands = []
-    if present:
-        cells = _explode_cells(vb.where(F.col("__lvl") >= 0), bounds, size_of).select(
-            *[F.col(c).alias(f"__g_{c}") for c in box_cols + list(bounds)],
-            F.col("__lvl").alias("__g_lvl"), F.col("__cy").alias("__g_cy"), F.col("__cx").alias("__g_cx"))
-        if (stats["cells"] or 0) <= BROADCAST_MAX_ROWS:
-            cells = F.broadcast(cells)
-        probe = F.when(ok, F.array(*[
-            F.struct(F.lit(i).alias("l"), _cell(plat, levels[i]).alias("y"), _cell(plon, levels[i]).alias("x"))
-            for i in present]))
-        df = df.withColumn("__pc", F.explode_outer(probe))
-        inside = plat.between(F.col(f"__g_{bounds[0]}"), F.col(f"__g_{bounds[1]}")) & \
-            plon.between(F.col(f"__g_{bounds[2]}"), F.col(f"__g_{bounds[3]}"))
-        df = df.join(cells, (F.col("__pc.l") == F.col("__g_lvl")) & (F.col("__pc.y") == F.col("__g_cy"))
-                     & (F.col("__pc.x") == F.col("__g_cx")) & inside, "left")
-        cands.append(cand("__g_"))
-    if stats["big"]:
-        big = vb.where(F.col("__lvl") < 0).select(*[F.col(c).alias(f"__o_{c}") for c in box_cols + list(bounds)])
-        big = F.broadcast(big) if stats["big"] <= MAX_OVERSIZED_BOXES else big
-        inside = plat.between(F.col(f"__o_{bounds[0]}"), F.col(f"__o_{bounds[1]}")) & \
-            plon.between(F.col(f"__o_{bounds[2]}"), F.col(f"__o_{bounds[3]}"))
-        df = df.join(big, ok & inside, "left")
-        cands.append(cand("__o_"))
-    best = (F.least(*cands) if len(cands) > 1 else cands[0]) if cands else \
-        F.lit(None).cast(f"struct<{box_id}:string>")
+    cells = _explode_cells(vb, bounds, size_of).select(
+        *[F.col(c).alias(f"__g_{c}") for c in box_cols + list(bounds)],
+        F.col("__lvl").alias("__g_lvl"), F.col("__cy").alias("__g_cy"), F.col("__cx").alias("__g_cx"))
+    if (stats["cells"] or 0) <= BROADCAST_MAX_ROWS:
+        cells = F.broadcast(cells)
+    probe = F.when(_finite(plat) & _finite(plon), _point_cells(plat, plon, levels, stats["levels"]))
+    inside = plat.between(F.col(f"__g_{bounds[0]}"), F.col(f"__g_{bounds[1]}")) & \
+        plon.between(F.col(f"__g_{bounds[2]}"), F.col(f"__g_{bounds[3]}"))
+    df = rows.withColumn("__pc", F.explode_outer(probe)).join(
+        cells, (F.col("__pc.l") == F.col("__g_lvl")) & (F.col("__pc.y") == F.col("__g_cy"))
+        & (F.col("__pc.x") == F.col("__g_cx")) & inside, "left")
+    found = {n: F.col(f"__g_{n}") for n in box_cols}
+    best = F.when(found[box_id].isNotNull(), F.struct(
+        *[_rank(found[f]).alias(f"__r{i}") for i, f in enumerate(flags)],
+        found[box_id].alias(box_id), *[found[f].alias(f) for f in flags]))
     out = df.groupBy(*group).agg(*[F.first(c).alias(c) for c in carry], F.min(best).alias("__best"))
-    chosen = [F.col(f"__best.{c}").alias(c) for c in box_cols] if cands else \
-        [F.lit(None).cast("string").alias(box_id)] + [F.lit(None).cast("boolean").alias(f) for f in flags]
-    return out.select(*group, *carry, *chosen)
+    return out.select(*group, *carry, *[F.col(f"__best.{c}").alias(c) for c in box_cols])

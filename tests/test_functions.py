@@ -53,7 +53,7 @@ def test_region_repairs(spark):
     assert one(spark, fix, "ARAGON") == "ARAGON"
 
 
-@pytest.mark.parametrize("v,out", [("40,5", 40.5), ("1.234,5", None), ("abc", None), ("-3.25", -3.25),
+@pytest.mark.parametrize("v,out", [("40,5", 40.5), ("1.234,5", None), ("abc", None), ("40.5d", None), ("7F ", None), ("-3.25", -3.25),
                                    ("n/d", None), (None, None)])
 def test_decimal_comma(spark, v, out):
     assert one(spark, numbers.parse_decimal_comma, v) == out

@@ -53,7 +53,8 @@ def test_grid_equals_nested_loop(spark):
 
 
 def test_grid_plan_has_no_nested_loop(spark):
-    boxes = spark.createDataFrame([("a", True, True, True, 36.0, 37.0, -5.0, -4.0)], BOX)
+    boxes = spark.createDataFrame([("a", True, True, True, 36.0, 37.0, -5.0, -4.0), ("world", True, True, True, -90.0, 90.0, -180.0, 180.0),
+                                   ("beyond", True, True, True, -1e9, 1e9, -1e9, 1e9)], BOX)
     points = spark.createDataFrame([(1, 36.5, -4.5)], "pid long, lat double, lon double")
     plan = spatial.bbox_pairs(points, boxes, "lat", "lon")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
