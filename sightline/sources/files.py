@@ -29,6 +29,14 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    plain = local_path(path)
+    if plain is not None:
+        return os.path.isfile(plain)
+    p, fs = _hadoop(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     plain = local_path(path)
     if plain is not None:
