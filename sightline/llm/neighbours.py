@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.storage import stored
 from sightline.llm.vectors import matrix, usable_vectors
-from sightline.llm.workers import map_batches
+from sightline.llm.workers import map_batches, send_package
 
 # Rows of a bucket, and queries that look into it, that one task compares.
 BLOCK_ROWS = 20_000
@@ -102,12 +102,13 @@ def choose_layout(queries: np.ndarray, neighbours: np.ndarray, owner: np.ndarray
     """The layout that meets the fewest of ``rows`` and finds ``min_recall`` of all ``neighbours``.
 
     All are unit vectors; ``owner`` holds the position of each neighbour's query.
+    Some layout always does, as the most probes reach every bucket of a single rotation.
     """
     width = 1 << max(1, queries.shape[1] - 1).bit_length()
     shapes = sorted({(min(a, width), min(b, width)) for a, b in AXES})
     reached = {shape: np.full(len(neighbours), max(PROBES)) for shape in shapes}
     met = dict.fromkeys(shapes, 0.0)
-    best = None
+    lowest, best = (np.inf,), None
     for table in range(TABLES):
         q, near, some = ([turned(x, 2 * table), turned(x, 2 * table + 1)] for x in (queries, neighbours, rows))
         for shape in shapes:
@@ -123,9 +124,10 @@ def choose_layout(queries: np.ndarray, neighbours: np.ndarray, owner: np.ndarray
             for probes in PROBES:
                 if (reached[shape] < probes).mean() >= min_recall:
                     cost = met[shape][probes - 1], table, probes
-                    best = min(best or (cost, None), (cost, Layout(*shape, table + 1, probes)), key=lambda x: x[0])
+                    if cost < lowest:
+                        lowest, best = cost, Layout(*shape, table + 1, probes)
                     break
-    return best[1]
+    return best
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -224,6 +226,8 @@ def _nearest_in_bucket(k: int):
 
 def _compared(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Rows ``(query, near)``: the ``k`` best rows for each query among those filed in the buckets it looks into."""
+    send_package(rows.sparkSession)
+
     def blocks(filed: DataFrame, size: int, name: str) -> DataFrame:
         return filed.groupBy("table", "axis").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -191,6 +194,24 @@ def test_neighbours_of_wide_and_mixed_vectors(spark, width, spread):
     assert len(got & best) >= 0.9 * len(best)
 
 
+def test_neighbours_where_workers_lack_the_package(tmp_path):
+    """Workers started in another folder can't import the package unless it was sent to them."""
+    script = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+from sightline.llm import neighbours
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", sys.argv[2]).getOrCreate())
+rows = spark.range(20).selectExpr("id vec_id", "array(1D, double(id)) embedding")
+print("found", neighbours.nearest(rows, rows.where("vec_id = 0"), k=3).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    ran = subprocess.run([sys.executable, "-c", script, str(Path(__file__).parents[2]), str(tmp_path / "stored")], cwd=tmp_path,
+                         env=env, capture_output=True, text=True, timeout=300)
+    assert "found 3" in ran.stdout, ran.stderr[-2000:]
+
+
 def test_vector_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(8)
     x = np.repeat(rng.normal(size=(60, 8)), 5, 0) + rng.normal(size=(300, 8)) * np.repeat(rng.choice([0, 0.02, 0.1], 60), 5)[:, None]
