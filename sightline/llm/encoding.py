@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from functools import lru_cache
 from itertools import chain
 
@@ -29,13 +30,21 @@ REMEMBERED = 400_000
 UNUSUAL = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<\|")
 UNUSUAL_STARTS = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80", b"<|")
 
-WORD = re.compile(" ?[a-zA-Z]+")
+# Words of Latin letters, which have one or two bytes each (00D7 and 00F7 are signs).
+PLAIN_WORD = "^ ?[a-zA-Z]+$"
+LATIN_WORD = "^ ?[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u01ff]+$"
+LATIN_TRIALS = (" \u00e9t\u00e9", "gr\u00f6\u00dfe", " ma\u00f1ana", "\u0161\u0105\u0171\u0151", " \u00e0\u00ed\u00e1")
+# How byte-level models write the bytes beyond ASCII.
+BYTE_SIGNS = "".join(chr(290 + b - 128 if 127 < b < 161 else 323 if b == 173 else b) for b in range(256))
 
-SPACE, LETTER, STOP, CONTROL = np.zeros((4, 256), bool)
+SPACE, LETTER, MARK, CONTROL, LATIN_START = np.zeros((5, 256), bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LETTER[65:91] = LETTER[97:123] = True
-STOP[[44, 46]] = True
+MARK[33:48] = MARK[58:65] = MARK[91:97] = MARK[123:127] = True
 CONTROL[28:32] = True
+LATIN_START[0xc3:0xc8] = True
+# Two signs, and a capital I with a dot, which lower case splits into a letter and a mark.
+NO_LETTER = [0xc397, 0xc3b7, 0xc4b0]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -51,8 +60,8 @@ class PieceEncoder:
     """Encodes texts by their pieces; ids equal those of the tokenizer on the whole text.
 
     For tokenizers that never join ids across the start of a run of white space,
-    nor between a letter and a following full stop or comma. ``lower_case`` says
-    that the tokenizer ignores the case of A to Z.
+    between a letter and a following ASCII punctuation mark, nor between a single line
+    break and a following letter. ``lower_case`` says that the tokenizer ignores the case of A to Z.
     """
 
     def __init__(self, path: str):
@@ -61,8 +70,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.lower_case = self.whole("A quick Word") == self.whole("a quick word")
         # How the model writes the space before a word, found by trial; None if it can't be asked directly.
-        self.space = next((mark for mark in ("\u0120", "") if all(
-            self._model_ids(p, mark) == self.whole(p) for p in (" the", "stone", " unforeseeable", "ing"))), None)
+        self.space = next((mark for mark in ("\u0120", "") if self._agrees(mark, (" the", "stone", " unforeseeable", "ing"))), None)
+        self.words = LATIN_WORD if self.space is not None and self._agrees(self.space, LATIN_TRIALS) else PLAIN_WORD
         self.known = pa.array([], pa.string())
         self.starts, self.ids, self.used = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
 
@@ -79,14 +88,25 @@ class PieceEncoder:
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _model_ids(self, piece: str, space: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(piece.replace(" ", space))]
-
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of each piece. Plain words go straight to the model, since nothing in them is normalised or cut."""
-        plain = [self.space is not None and WORD.fullmatch(p) is not None for p in pieces]
-        others = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, plain) if not w], add_special_tokens=False))
-        return [self._model_ids(p, self.space) if w else next(others).ids for p, w in zip(pieces, plain)]
+    def _agrees(self, space: str, words: tuple[str, ...]) -> bool:
+        return self._model_ids(list(words), space) == [self.whole(w) for w in words]
+
+    def _model_ids(self, words: list[str], space: str) -> list[list[int]]:
+        """Ids of words from the tokenizer's model alone, which reads each byte as a sign of its own."""
+        signs = charmap_decode("\n".join(words).encode(), "strict", BYTE_SIGNS)[0].replace(" ", space).split("\n") if words else []
+        tokenize = self.tokenizer.model.tokenize
+        return [[t.id for t in tokenize(w)] for w in signs]
+
+    def _encode_pieces(self, pieces: pa.Array) -> list[list[int]]:
+        """Ids of each piece. Words go straight to the model, since nothing in them is normalised or cut."""
+        if self.space is None:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+        plain = pc.match_substring_regex(pieces, self.words)
+        if self.lower_case and self.words == LATIN_WORD:  # capitals beyond ASCII are left to the tokenizer
+            plain = pc.and_(plain, pc.equal(pieces, pc.utf8_lower(pieces)))
+        words = iter(self._model_ids(pieces.filter(plain).to_pylist(), self.space))
+        others = iter(self.tokenizer.encode_batch_fast(pieces.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False))
+        return [next(words) if w else next(others).ids for w in plain.to_pylist()]
 
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """Where each distinct piece is remembered; new ones are encoded first."""
@@ -99,7 +119,7 @@ class PieceEncoder:
             new = pieces.filter(at.is_null())
             sizes, ids = [], [self.ids]
             for start in range(0, len(new), 10_000):  # the library's results are large while they last
-                found = self._encode_pieces(new[start:start + 10_000].to_pylist())
+                found = self._encode_pieces(new[start:start + 10_000])
                 sizes += map(len, found)
                 ids.append(np.fromiter(chain.from_iterable(found), np.int32))
             numbers[fresh] = len(self.known) + np.arange(len(new))
@@ -121,7 +141,12 @@ class PieceEncoder:
         cut = np.zeros(len(data) + 1, bool)
         if len(data):
             space = SPACE[data]
-            cut[1:-1] = (space[1:] & ~space[:-1]) | (STOP[data[1:]] & LETTER[data[:-1]])
+            letter = LETTER[data]  # the last byte of one
+            letter[1:] |= LATIN_START[data[:-1]] & ~np.isin(data[:-1] * np.uint16(256) + data[1:], NO_LETTER)
+            cut[1:-1] = (space[1:] & ~space[:-1]) | (MARK[data[1:]] & letter[:-1])
+            line = data == 10
+            line[1:] &= ~space[:-1]
+            cut[1:-1] |= line[:-1] & (LETTER[data[1:]] | LATIN_START[data[1:]])
         cut[offsets] = True
         cuts = np.flatnonzero(cut).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
