@@ -20,6 +20,12 @@ def test_cleaning_sorts_sightings_once(spark):
     assert clean.count() == 2
 
 
+def test_landing_delays_sort_sightings_once(spark):
+    rows = cleaning.kept_sighting_rows(raw(spark, "observaciones", [sighting(1), sighting(1), sighting(2)]))
+    delays = reports.landing_delay_report(cleaning.type_sightings(rows, extra=["ingested_at"]))
+    assert delays._jdf.queryExecution().executedPlan().toString().count("Sort [id#") == 1
+
+
 def test_repeated_ids_compare_whole_rows_in_one_shuffle(spark):
     later = dt.datetime(2024, 5, 1)
     rows = [sighting(1), sighting(1), sighting(1, province=None), sighting(1, province="null"), sighting(2), sighting(3),
