@@ -59,3 +59,12 @@ def test_first_batch_shuffles_whole_rows_once(spark, tmp_path):
         merger.step(change, raw(spark, "observaciones", [sighting(i % 25) for i in range(50)]))
     assert [p.count("Exchange hashpartitioning(__part") for p in plans] == [1, 0]
     assert merger.current().count() == 25
+
+
+def test_landing_delays_shuffle_only_what_dates_follow_from(spark):
+    rows = [sighting(1, verificado="false"), sighting(1, day="2024-03-09", time=None), sighting(2, time=None), sighting(3, lat=None)]
+    kept = cleaning.kept_sighting_dates(raw(spark, "observaciones", rows))
+    shuffled = kept._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1].split("Filter")[0]
+    assert "observed_on" in shuffled and "latitude" not in shuffled
+    typed = cleaning.type_sightings(cleaning.kept_sighting_rows(raw(spark, "observaciones", rows)), extra=["ingested_at"])
+    assert sorted(kept.collect()) == sorted(typed.select("fecha", "ingested_at").collect())
