@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from sightline.operators import quality
 from sightline.operators.quality import Check
-from sightline.plans import cleaning, reports
+from sightline.plans import cleaning, loads, reports
 from sightline.plans.build import Build
 from sightline.streaming import sightings as st
 from tests.rows import PROVINCES, STATUSES, THREATS, raw, sighting, species_row
@@ -68,3 +70,14 @@ def test_landing_delays_shuffle_only_what_dates_follow_from(spark):
     assert "observed_on" in shuffled and "latitude" not in shuffled
     typed = cleaning.type_sightings(cleaning.kept_sighting_rows(raw(spark, "observaciones", rows)), extra=["ingested_at"])
     assert sorted(kept.collect()) == sorted(typed.select("fecha", "ingested_at").collect())
+
+
+def test_replay_shuffles_landed_rows_once(spark, monkeypatch):
+    stored, plans = loads.stored, []
+    monkeypatch.setattr(loads, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    species = Build(spark, {"catalogo": raw(spark, "catalogo", [species_row()]), "estado_conservacion": raw(spark, "estado_conservacion", STATUSES)}).species()
+    rows = [sighting(1), sighting(1, time="2024-03-12 10:00:00 UTC", landed=dt.datetime(2024, 4, 1)),
+            sighting(2, day="2024-03-01", time=None, landed=dt.datetime(2024, 4, 1))]
+    final = loads.replay_loads(raw(spark, "observaciones", rows), species, F.month("ingested_at") - 2)
+    assert [(r["id_avistamiento"], r["fecha"].day) for r in final.collect()] == [(1, 12)]
+    assert plans[0].count("Exchange hashpartitioning(__part") == 1 and "Exchange hashpartitioning(__part" not in final._jdf.queryExecution().executedPlan().toString()
