@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators import quality
 from sightline.operators.quality import Check
+from sightline.operators.table_store import Change, TableStore
 from sightline.plans import cleaning, loads, reports
 from sightline.plans.build import Build
 from sightline.streaming import sightings as st
@@ -72,6 +73,24 @@ def test_landing_delays_shuffle_only_what_dates_follow_from(spark):
     assert sorted(kept.collect()) == sorted(typed.select("fecha", "ingested_at").collect())
 
 
+def _written(monkeypatch) -> list[str]:
+    """Plans of what is written to a store from now on."""
+    plans, write = [], Change._write
+    monkeypatch.setattr(Change, "_write", lambda self, name, rows, *a: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or write(self, name, rows, *a))
+    return plans
+
+
+def test_loads_shuffle_rows_once(spark, tmp_path, monkeypatch):
+    species = Build(spark, {"catalogo": raw(spark, "catalogo", [species_row()]), "estado_conservacion": raw(spark, "estado_conservacion", STATUSES)}).species()
+    plans, loader = _written(monkeypatch), loads.SightingsLoader(TableStore(spark, str(tmp_path)))
+    loader.run(raw(spark, "observaciones", [sighting(i) for i in range(9)]), species)
+    # Deal by id range once: the refresh while it cleans, the merge for stored and new rows together.
+    loaded = loader.run(raw(spark, "observaciones", [sighting(i, day="2024-03-11", time=None) for i in range(5, 12)]), species)
+    assert sorted(r["id_avistamiento"] for r in loaded.collect()) == list(range(12))
+    assert [p.count("Exchange hashpartitioning(__part") for p in plans] == [1, 1] and "LeftAnti" not in plans[1]
+
+
 def test_replay_shuffles_landed_rows_once(spark, monkeypatch):
     stored, plans = loads.stored, []
     monkeypatch.setattr(loads, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
