@@ -243,9 +243,16 @@ def _compared(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     found = (placed(rows, "row_blocks", "query_blocks", False).union(placed(queries, "query_blocks", "row_blocks", True))
              .groupBy("table", "axis", "row_blocks", "query_blocks")
              .applyInArrow(_nearest_in_bucket(k), "query long, near array<struct<less double, id long>>"))
-    # A query has at most k entries from each axis it looked into.
-    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k)
-    return found.groupBy("query").agg(best.alias("near"))
+    return _best(found, k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query over all entries ``near``, in which a row occurs once per table at most.
+
+    So they are among the first ``k * TABLES`` entries, and only these are compared with each other to drop repeats.
+    """
+    first = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k * TABLES)
+    return found.groupBy("query").agg(F.slice(F.array_distinct(first), 1, k).alias("near"))
 
 
 def measured_layout(rows: DataFrame, queries: DataFrame, k: int, min_recall: float) -> Layout:

@@ -194,6 +194,14 @@ def test_neighbours_of_wide_and_mixed_vectors(spark, width, spread):
     assert len(got & best) >= 0.9 * len(best)
 
 
+def test_repeated_neighbours_are_sought_in_a_short_list(spark):
+    met = [(1, [(-3.0, 7), (-2.0, 5)]), (1, [(-3.0, 7), (-2.0, 4)]), (1, [(-3.0, 7), (-1.0, 9)]), (2, [(-1.0, 1)])]
+    best = neighbours._best(spark.createDataFrame(met, "query long, near array<struct<less: double, id: long>>"), 3)
+    assert {r["query"]: [n["id"] for n in r["near"]] for r in best.collect()} == {1: [7, 4, 5], 2: [1]}
+    # Dropping repeats compares all entries with each other, so it must not see all that every table found.
+    assert "array_distinct(slice(" in best._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_neighbours_where_workers_lack_the_package(tmp_path):
     """Workers started in another folder can't import the package unless it was sent to them."""
     script = """
