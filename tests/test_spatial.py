@@ -86,3 +86,19 @@ def test_huge_finite_bounds_hold_their_points(spark):
                                   "id string, lat_min double, lat_max double, lon_min double, lon_max double")
     pairs = spatial.bbox_pairs(points, boxes, "lat", "lon").select("pid", "id").collect()
     assert [tuple(p) for p in pairs] == [(1, "wide")]
+
+
+def test_single_rows_find_their_best_box_where_they_are(spark):
+    rng = random.Random(5)
+    boxes = spark.createDataFrame(_random_boxes(rng, 150), BOX)
+    flags = [c for c in boxes.columns if c not in ("id", "lat_min", "lat_max", "lon_min", "lon_max")]
+    pts = [(i, round(rng.uniform(34, 45), 2), round(rng.uniform(-11, 5), 2)) for i in range(1500)] + [(9003, float("nan"), 1.0), (9004, None, 1.0)]
+    points = spark.createDataFrame(pts, "pid long, lat double, lon double")
+    alone, grouped = (spatial.best_box_per_row(points, boxes, "lat", "lon", "id", flags, ["pid"], [], single=s) for s in (True, False))
+    pairs = spatial.bbox_pairs_nested(points, boxes, "lat", "lon")
+    want = {r["pid"]: r["id"] for r in spatial.pick_by_priority(pairs, "pid", flags, "id", ["id"]).collect()}
+    for found in (alone, grouped):
+        got = {r["pid"]: r["id"] for r in found.collect()}
+        assert len(got) == len(pts) and {k: v for k, v in got.items() if v is not None} == want
+    # Only the grid is moved: the points are neither dealt by their id nor grouped.
+    assert "hashpartitioning(pid" not in alone._jdf.queryExecution().executedPlan().toString()
