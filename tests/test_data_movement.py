@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from sightline.operators import quality
+from sightline.operators.compare import table_differences
 from sightline.operators.quality import Check
 from sightline.operators.table_store import Change, TableStore
 from sightline.plans import cleaning, loads, reports
@@ -100,3 +101,19 @@ def test_replay_shuffles_landed_rows_once(spark, monkeypatch):
     final = loads.replay_loads(raw(spark, "observaciones", rows), species, F.month("ingested_at") - 2)
     assert [(r["id_avistamiento"], r["fecha"].day) for r in final.collect()] == [(1, 12)]
     assert plans[0].count("Exchange hashpartitioning(__part") == 1 and "Exchange hashpartitioning(__part" not in final._jdf.queryExecution().executedPlan().toString()
+
+
+def test_differences_join_only_rows_that_differ(spark):
+    old = spark.createDataFrame([(i, "a") for i in range(50)], "id long, name string")
+    new = spark.createDataFrame([(i, "b" if i == 7 else "a") for i in range(1, 51)], "id long, name string")
+    found = table_differences(old, new, "id", buckets=1)
+    assert sorted((r["id"], r["changed"]) for r in found.collect()) == [(0, None), (7, ["name"]), (50, None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 2
+
+
+def test_cleaning_by_range_shuffles_texts_as_one(spark):
+    rows = [sighting(1), sighting(1, province=None), sighting(2, province='a "b", \\c\n')]
+    clean, plain = (f(raw(spark, "observaciones", rows)) for f in (loads.clean_by_range, cleaning.clean_sightings))
+    assert sorted(map(str, clean.collect())) == sorted(map(str, plain.collect()))
+    below = clean._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "AS __texts" in below.split("Filter")[0]
