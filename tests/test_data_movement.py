@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from sightline.operators import quality
 from sightline.operators.compare import table_differences
 from sightline.operators.quality import Check
-from sightline.operators.table_store import Change, TableStore
-from sightline.plans import cleaning, loads, reports
+from sightline.operators.table_store import Change, TableStore, with_place
+from sightline.plans import cleaning, loads, model, reports
 from sightline.plans.build import Build
+from sightline.session import materialize
 from sightline.streaming import sightings as st
 from tests.rows import PROVINCES, STATUSES, THREATS, raw, sighting, species_row
 
@@ -117,3 +118,37 @@ def test_cleaning_by_range_shuffles_texts_as_one(spark):
     assert sorted(map(str, clean.collect())) == sorted(map(str, plain.collect()))
     below = clean._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
     assert "AS __texts" in below.split("Filter")[0]
+
+
+def test_a_continued_table_is_written_where_its_rows_are(spark, tmp_path, monkeypatch):
+    species = Build(spark, {"catalogo": raw(spark, "catalogo", [species_row()]), "estado_conservacion": raw(spark, "estado_conservacion", STATUSES)}).species()
+    species = materialize(species)
+    first = [sighting(i) for i in (None, 1, 2, 3)] + [sighting(4, day="2024-03-01", time=None)]
+    # Sighting 1 is not delivered again, 2 is newer, 3 and 4 were corrected to or on an earlier day, 5 is late and 6 new.
+    second = [sighting(None), sighting(2, day="2024-03-12", time=None), sighting(3, day="2024-03-02", time=None), sighting(
+        4, day="2024-03-01", time=None, verificado="false", lat="40"), sighting(5, day="2024-03-01", time=None), sighting(6)]
+    loaded, plans = [], []
+    for way in ("merged", "in place"):
+        store = TableStore(spark, str(tmp_path / way))
+        loads.SightingsLoader(store).run(raw(spark, "observaciones", first), species)
+        with store.change() as change:
+            clean = change.put("clean", with_place(loads.clean_by_range(raw(spark, "observaciones", second)), loads.ID_RANGE), loads.ID_RANGE)
+            if way == "merged":
+                loads.load_sightings(change, model.sightings(clean, species), species)
+            else:
+                plans = _written(monkeypatch)
+                placed = loads.load_in_place(change, clean, species)
+        loaded.append(sorted(map(str, store.current("sightings").collect())))
+    assert loaded[0] == loaded[1] and len(loaded[0]) == 7
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert {r["id_avistamiento"]: (r["fecha"].day, r["verificado"], r["latitud"]) for r in placed.where("id_avistamiento > 0").collect()} == {
+        1: (10, True, None), 2: (12, True, 37.5), 3: (10, True, 37.5), 4: (1, True, 40), 6: (10, True, 37.5)}
+
+
+def test_a_table_in_one_piece_is_cut_before_it_continues(spark, tmp_path):
+    species = Build(spark, {"catalogo": raw(spark, "catalogo", [species_row()]), "estado_conservacion": raw(spark, "estado_conservacion", STATUSES)}).species()
+    species, store = materialize(species), TableStore(spark, str(tmp_path))
+    store.publish("sightings", loads.sightings_from_raw(raw(spark, "observaciones", [sighting(1), sighting(2)]), species))
+    with store.change() as change:
+        loads.load_in_place(change, materialize(loads.clean_by_range(raw(spark, "observaciones", [sighting(2), sighting(3)]))), species)
+    assert sorted(r["id_avistamiento"] for r in store.current("sightings").collect()) == [1, 2, 3]
